@@ -28,7 +28,8 @@ def lookup(
     """Join ``table`` to ``df`` on ``(df column, table column)`` pairs, null equal to null.
 
     ``take`` names the table columns to add to ``df`` (a dict renames them:
-    table column -> output name); every other table column is dropped. A key held by several table rows multiplies the row,
+    table column -> output name); every other table column is dropped. A
+    ``df`` column with the name of an added column is replaced by it. A key held by several table rows multiplies the row,
     as a relational join does.
     """
     take = dict(take) if isinstance(take, dict) else {c: c for c in take}
@@ -38,4 +39,6 @@ def lookup(
         renamed = F.broadcast(renamed)
     cond = reduce(lambda a, b: a & b, [df[l].eqNullSafe(renamed[f"__lk_{r}"]) for l, r in on])
     joined = df.join(renamed, cond, how)
-    return joined.select(*[df[c] for c in df.columns], *[renamed[f"__lk_{c}"].alias(o) for c, o in take.items()])
+    outs = set(take.values())
+    kept = [df[c] for c in df.columns if c not in outs]
+    return joined.select(*kept, *[renamed[f"__lk_{c}"].alias(o) for c, o in take.items()])
