@@ -26,7 +26,9 @@ from roadstar.sources.tables import (
     ACCIDENTS, LANDING_FILES, LOCALITIES, VEHICLES, VICTIMS, data_columns, read_records, read_table,
 )
 
-SOURCE_ORDER = (path_segments("file_path"), F.col("record_no"))
+def source_order() -> tuple[Column, Column]:
+    """Path segments, then record position: the order records were landed in."""
+    return path_segments("file_path"), F.col("record_no")
 
 
 def trimmed_id(c: str = "num_acidente") -> Column:
@@ -42,7 +44,7 @@ def current_state(records: DataFrame) -> DataFrame:
     r = records.select(trimmed_id().alias("num_acidente"), "file_path", "record_no",
                        reference_date("file_path").alias("reference_date")).where(F.col("num_acidente").isNotNull())
     return first_in_order(
-        r, ["num_acidente"], [F.col("reference_date"), *SOURCE_ORDER], ["file_path", "record_no", "reference_date"],
+        r, ["num_acidente"], [F.col("reference_date"), *source_order()], ["file_path", "record_no", "reference_date"],
         last=True, extra=[F.count(F.lit(1)).alias("versions")],
     ).select("num_acidente", "file_path", "record_no", "reference_date", "versions")
 
@@ -58,7 +60,7 @@ def merge_snapshot(current: DataFrame, merged_files: DataFrame, new_records: Dat
     delta = current_state(fresh)
     both = current.unionByName(delta)
     merged = first_in_order(
-        both, ["num_acidente"], [F.col("reference_date"), *SOURCE_ORDER], ["file_path", "record_no", "reference_date"],
+        both, ["num_acidente"], [F.col("reference_date"), *source_order()], ["file_path", "record_no", "reference_date"],
         last=True, extra=[F.sum("versions").cast("bigint").alias("versions")],
     ).select("num_acidente", "file_path", "record_no", "reference_date", "versions")
     files = merged_files.select("file_path").unionByName(fresh.select("file_path")).distinct()
@@ -86,7 +88,7 @@ def late_reported_accidents(spark: SparkSession, root: str) -> DataFrame:
     """Per snapshot: accidents first seen there, how many over 180 days late, and the largest lag."""
     acc = read_records(spark, root, ACCIDENTS)
     r = acc.select(trimmed_id().alias("id"), "file_path", "record_no", "data_acidente").where(F.col("id").isNotNull())
-    first = first_in_order(r, ["id"], SOURCE_ORDER, ["file_path", "data_acidente"])
+    first = first_in_order(r, ["id"], source_order(), ["file_path", "data_acidente"])
     ref = reference_date("file_path")
     lag = F.datediff(F.try_to_date(ref, "yyyyMMdd"), parse_date_text("data_acidente"))
     f = first.select(ref.alias("reference_date"), lag.alias("lag"))
@@ -231,7 +233,7 @@ def silver_drop_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Accident records kept after removing repeats of an earlier record's data columns."""
     acc = read_records(spark, root, ACCIDENTS)
     cols = data_columns(acc)
-    kept = first_in_order(acc, cols, SOURCE_ORDER, ["file_path", "record_no"])
+    kept = first_in_order(acc, cols, source_order(), ["file_path", "record_no"])
     return kept.select("file_path", "record_no", "num_acidente")
 
 
