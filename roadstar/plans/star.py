@@ -194,12 +194,15 @@ class Star:
 
     ``accidents``, ``localities``, ``victims``, ``vehicles`` are record frames
     (``file_path``, ``record_no`` and text columns with null tokens as null).
-    Stored dimensions may be passed in to resolve keys against them.
+    Stored dimensions may be passed in to resolve keys against them, and a
+    first-seen accident lookup covering more accidents than ``accidents``.
     """
 
     def __init__(self, accidents: DataFrame, localities: DataFrame, victims: DataFrame | None = None,
-                 vehicles: DataFrame | None = None, dimensions: dict[str, Dimension] | None = None):
+                 vehicles: DataFrame | None = None, dimensions: dict[str, Dimension] | None = None,
+                 first_seen: DataFrame | None = None):
         self.accidents = accidents
+        self._first_seen = first_seen
         self.localities = localities
         self.victims = victims
         self.vehicles = vehicles
@@ -241,7 +244,8 @@ class Star:
 
     @cached_property
     def first_seen(self) -> DataFrame:
-        return accident_first_seen(self.accidents)
+        """Accident id -> first record, given or computed from ``accidents``."""
+        return self._first_seen if self._first_seen is not None else accident_first_seen(self.accidents)
 
     def fact_rows(self, table: str) -> DataFrame:
         return {"fato_acidente": accident_fact_rows, "fato_vitima": victim_fact_rows,
