@@ -73,21 +73,27 @@ def _stage(df: DataFrame, path: str) -> DataFrame:
 
 
 def _validate(staged: dict[str, DataFrame]) -> None:
-    """Null foreign keys in any fact, or null or repeated primary keys in any table, stop the publication."""
-    counts = []
-    for t in FACTS:
-        if t in staged:
-            counts.extend(null_key_counts(staged[t], t, [k for k, _ in FOREIGN_KEYS[t]]).collect())
-    assert_no_null_keys(counts)
-    bad = []
-    for t, df in staged.items():
-        r = primary_key_report(df, t, PRIMARY_KEYS[t]).first()
-        if r["null_keys"] or r["duplicate_keys"]:
-            bad.append(f"{t}: {r['null_keys']} null and {r['duplicate_keys']} repeated keys")
+    """Null foreign keys in any fact, or null or repeated primary keys in any table, stop the publication.
+
+    All null-key counts run as one job, and all primary-key reports as another.
+    """
+    facts = [null_key_counts(staged[t], t, [k for k, _ in FOREIGN_KEYS[t]]) for t in FACTS if t in staged]
+    if facts:
+        assert_no_null_keys(_union(facts).collect())
+    reports = _union([primary_key_report(df, t, PRIMARY_KEYS[t]) for t, df in staged.items()]).collect()
+    bad = [f"{r['table_name']}: {r['null_keys']} null and {r['duplicate_keys']} repeated keys"
+           for r in reports if r["null_keys"] or r["duplicate_keys"]]
     if bad:
         raise PublishError("; ".join(bad))
 
 
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def rebuild_all(store: GoldStore, star: Star) -> DataFrame:
     """Build the five dimensions, then the three facts; stage, validate, and publish all eight together.
 
@@ -97,7 +103,7 @@ def rebuild_all(store: GoldStore, star: Star) -> DataFrame:
     staged: dict[str, DataFrame] = {}
     dims: dict[str, Dimension] = {}
     for t in DIMENSIONS:
-        staged[t] = _stage(star.dimension(t).df, f"{base}/{t}")
+        staged[t] = _stage(star.dimension_plan(t), f"{base}/{t}")
         dims[t] = Dimension(staged[t], staged[t].count())
     built = Star(star.accidents, star.localities, star.victims, star.vehicles, dimensions=dims)
     for t in FACTS:
@@ -150,11 +156,10 @@ def append_facts(store: GoldStore, new_records: Star, first_seen: DataFrame | No
         report.append((t, int(before["n"]), added, start, start + added - 1))
     _validate(staged)
     merged = {t: published[t] + [f"{base}/{t}"] for t in FACTS}
-    combined = {t: store.spark.read.parquet(*merged[t]) for t in FACTS}
-    for t, df in combined.items():
-        r = primary_key_report(df, t, PRIMARY_KEYS[t]).first()
-        if r["duplicate_keys"] or r["null_keys"]:
-            raise PublishError(f"{t}: appended keys collide with stored keys")
+    combined = [primary_key_report(store.spark.read.parquet(*merged[t]), t, PRIMARY_KEYS[t]) for t in FACTS]
+    clashes = [r["table_name"] for r in _union(combined).collect() if r["duplicate_keys"] or r["null_keys"]]
+    if clashes:
+        raise PublishError(f"appended keys collide with stored keys in {', '.join(clashes)}")
     store.publish(version, {**published, **merged})
     return store.spark.createDataFrame(
         report, "table_name string, rows_before bigint, rows_appended bigint, first_new_key bigint, last_new_key bigint")

@@ -219,6 +219,16 @@ class Star:
             self._given[name] = Dimension(df, n)
         return self._given[name]
 
+    def dimension_plan(self, table: str) -> DataFrame:
+        """The dimension as given, or its (lazy) plan from the records."""
+        if table in self._given:
+            return self._given[table].df
+        return {"dim_tempo": lambda: dim_time(self.accidents),
+                "dim_localidade": lambda: dim_locality(self.localities),
+                "dim_condicao_via": lambda: dim_road_condition(self.accidents),
+                "dim_vitima": lambda: dim_victim(self.victims),
+                "dim_tipo_veiculo": lambda: dim_vehicle_type(self.vehicles)}[table]()
+
     @property
     def dim_tempo(self) -> Dimension:
         return self._dim("dim_tempo", lambda: dim_time(self.accidents))
