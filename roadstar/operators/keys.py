@@ -38,6 +38,18 @@ def dense_key(df: DataFrame, order_by: Sequence[Column | str], key_name: str, ke
     return df.select(*cols)
 
 
+def chunk_counts(df: DataFrame, path_col: str = "file_path", pos_col: str = "record_no",
+                 chunk_rows: int = CHUNK_ROWS, extra: Sequence[Column] = ()) -> DataFrame:
+    """Rows per (file, chunk of ``chunk_rows`` consecutive positions), plus ``extra`` aggregates.
+
+    The table is bounded by files + rows / chunk_rows and is built with a
+    partial aggregate, so computing it never moves the rows themselves.
+    """
+    chunk = F.floor(F.col(pos_col) / F.lit(chunk_rows)).cast("bigint")
+    return df.groupBy(F.col(path_col).alias(path_col), chunk.alias("__chunk")).agg(
+        F.count(F.lit(1)).alias("__n"), *extra)
+
+
 def running_key(
     df: DataFrame,
     key_name: str,
@@ -46,18 +58,21 @@ def running_key(
     tiebreak: Sequence[Column | str] = (),
     start: int | Column = 1,
     chunk_rows: int = CHUNK_ROWS,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``key_name`` = start, start+1, ... in source order, as a bigint.
 
     Source order is the file path compared segment by segment, then the
     record position ``pos_col`` (1-based), then ``tiebreak``. Rows equal in
     the whole order are copies of each other, so their relative order does
-    not change the result.
+    not change the result. ``counts`` may pass in ``chunk_counts`` of ``df``
+    computed earlier with the same ``chunk_rows`` (for instance together with
+    a validation), which saves one pass over ``df``.
     """
     chunk = F.floor(F.col(pos_col) / F.lit(chunk_rows)).cast("bigint")
     d = df.withColumn("__chunk", chunk)
-    counts = d.groupBy(path_col, "__chunk").agg(F.count(F.lit(1)).alias("__n"))
-    # One row per (file, chunk): the table is bounded by files + rows / chunk_rows.
+    if counts is None:
+        counts = chunk_counts(df, path_col, pos_col, chunk_rows)
     w_all = Window.orderBy(path_segments(path_col), F.col("__chunk")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = counts.select(path_col, "__chunk", (F.sum("__n").over(w_all) - F.col("__n")).alias("__base"))
     joined = d.join(offsets, [path_col, "__chunk"], "inner")

@@ -107,6 +107,50 @@ def numeric_values(values: DataFrame) -> DataFrame:
     return x.groupBy("dataset_name", "column_name", "x").agg(F.sum("cnt").alias("cnt"))
 
 
+def exact_quantiles(nums: DataFrame, keys: list[str], probs: tuple[float, ...] = (0.25, 0.5, 0.75),
+                    buckets: int = 128) -> DataFrame:
+    """Exact quantiles by linear interpolation at rank ``p * (n - 1)`` of weighted values.
+
+    ``nums`` holds ``keys``, a value ``x`` and its count ``cnt`` (one row per
+    distinct value). Values are cut into ordered buckets at approximate
+    quantiles of the distinct values, bucket counts are accumulated over
+    the small bucket table, and only the buckets holding a wanted rank are
+    sorted, each in its own task. No group ever sorts all of a column's
+    values, however many distinct values it has. Returns ``keys`` and ``q``
+    (array of doubles, one per probability).
+    """
+    inner = [i / buckets for i in range(1, buckets)]
+    totals = nums.groupBy(*keys).agg(F.sum("cnt").alias("__n"), F.percentile_approx("x", inner, 1000).alias("__bounds"))
+    # One row per key (a column of a dataset).
+    tb = F.broadcast(totals)
+    nb = nums.join(tb, keys).select(*keys, "x", "cnt", "__n",
+                                    F.size(F.filter("__bounds", lambda t: t < F.col("x"))).alias("__b"))
+    btab = nb.groupBy(*keys, "__b").agg(F.sum("cnt").alias("__bn"))
+    wb = Window.partitionBy(*keys).orderBy("__b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    btab = btab.select(*keys, "__b", "__bn", (F.sum("__bn").over(wb) - F.col("__bn")).alias("__bstart"))
+    pos = [(F.lit(p) * (F.col("__n") - 1)) for p in probs]
+    ranks = totals.select(*keys, F.explode(F.array_distinct(F.array(
+        *[F.floor(x).cast("bigint") for x in pos], *[F.ceil(x).cast("bigint") for x in pos]))).alias("__rank"))
+    need = ranks.join(btab, keys).where((F.col("__rank") >= F.col("__bstart")) &
+                                        (F.col("__rank") < F.col("__bstart") + F.col("__bn")))
+    need = need.select(*keys, "__rank", "__b", "__bstart")
+    # At most 2 * len(probs) rows per key.
+    cand = nb.join(F.broadcast(need.select(*keys, "__b").distinct()), keys + ["__b"], "left_semi")
+    wc = Window.partitionBy(*keys, "__b").orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cand = cand.select(*keys, "__b", "x", "cnt", F.sum("cnt").over(wc).alias("__cend"))
+    hit = cand.join(F.broadcast(need), keys + ["__b"]).where(
+        (F.col("__rank") >= F.col("__bstart") + F.col("__cend") - F.col("cnt")) &
+        (F.col("__rank") < F.col("__bstart") + F.col("__cend")))
+    at = hit.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("__rank", "x"))).alias("__at"))
+    out = totals.join(at, keys)
+    qs = []
+    for x in pos:
+        lo, hi = F.floor(x).cast("bigint"), F.ceil(x).cast("bigint")
+        vlo, vhi = F.element_at("__at", lo), F.element_at("__at", hi)
+        qs.append(vlo + (vhi - vlo) * (x - F.floor(x)))
+    return out.select(*keys, F.array(*qs).alias("q"))
+
+
 def descriptive_stats(spark: SparkSession, datasets: Mapping[str, DataFrame], values: DataFrame | None = None) -> DataFrame:
     """count, mean, sample std, min, linear quartiles at p(n-1), max of each column's numbers.
 
@@ -119,8 +163,7 @@ def descriptive_stats(spark: SparkSession, datasets: Mapping[str, DataFrame], va
         F.sum("cnt").cast("bigint").alias("count"),
         (F.sum(F.col("x") * F.col("cnt")) / F.sum("cnt")).alias("mean"),
         F.min("x").alias("min"), F.max("x").alias("max"),
-        F.percentile(F.col("x"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("cnt")).alias("q"),
-    )
+    ).join(exact_quantiles(nums, ["dataset_name", "column_name"]), ["dataset_name", "column_name"])
     dev = nums.join(base.select("dataset_name", "column_name", "mean", "count"), ["dataset_name", "column_name"])
     var = dev.groupBy("dataset_name", "column_name").agg(
         F.sum(F.col("cnt") * (F.col("x") - F.col("mean")) * (F.col("x") - F.col("mean"))).alias("ss"))

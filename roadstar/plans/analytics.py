@@ -22,7 +22,7 @@ def _sum0(c: str, alias: str) -> F.Column:
 
 def region_year_totals(star: Star) -> DataFrame:
     """Accidents and deaths per (regiao, ano) of the fact rows' dimension members."""
-    f = accident_fact_rows(star, carry_time={"ano": "ano"}, carry_locality={"regiao": "regiao"})
+    f = accident_fact_rows(star, carry_time={"ano": "ano"}, carry_locality={"regiao": "regiao"}, road=False)
     return f.groupBy("regiao", "ano").agg(_sum0("qtde_acidente", "accidents"), _sum0("qtde_obitos", "deaths"))
 
 
@@ -53,14 +53,14 @@ def _fatal_rate(fatal: str, total: str):
 
 def accidents_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Accidents, fatal accidents and deaths per ``mes_ano`` of the time member (null member: null)."""
-    f = accident_fact_rows(Star.from_tables(spark, root), carry_time={"mes_ano": "mes_ano"})
+    f = accident_fact_rows(Star.from_tables(spark, root), carry_time={"mes_ano": "mes_ano"}, road=False)
     return f.groupBy("mes_ano").agg(_sum0("qtde_acidente", "accidents"), _sum0("qtde_acid_com_obitos", "fatal_accidents"),
                                     _sum0("qtde_obitos", "deaths"))
 
 
 def deaths_by_weekday(spark: SparkSession, root: str) -> DataFrame:
     """Accidents and deaths per English weekday name of the accident date."""
-    f = accident_fact_rows(Star.from_tables(spark, root), carry_time={"dia_semana": "dia_semana"})
+    f = accident_fact_rows(Star.from_tables(spark, root), carry_time={"dia_semana": "dia_semana"}, road=False)
     return f.groupBy("dia_semana").agg(_sum0("qtde_acidente", "accidents"), _sum0("qtde_obitos", "deaths"))
 
 
@@ -74,7 +74,7 @@ def fatality_rate_by_road_condition(spark: SparkSession, root: str) -> DataFrame
 def victims_by_age_and_severity(spark: SparkSession, root: str) -> DataFrame:
     """Victim fact rows, deaths and injured per age band and injury severity of the victim member."""
     f = victim_fact_rows(Star.from_tables(spark, root),
-                         carry_victim={"faixa_idade": "faixa_idade", "gravidade_lesao": "gravidade_lesao"})
+                         carry_victim={"faixa_idade": "faixa_idade", "gravidade_lesao": "gravidade_lesao"}, time=False)
     return f.groupBy("faixa_idade", "gravidade_lesao").agg(
         F.count(F.lit(1)).alias("victims"), F.count_if("flag_obito").cast("bigint").alias("deaths"),
         F.count_if("flag_ferido").cast("bigint").alias("injured"))
@@ -83,9 +83,9 @@ def victims_by_age_and_severity(spark: SparkSession, root: str) -> DataFrame:
 def vehicle_types_in_fatal_accidents(spark: SparkSession, root: str) -> DataFrame:
     """Vehicles per vehicle type, overall and in accidents whose fact rows record a death."""
     star = Star.from_tables(spark, root)
-    fatal_ids = (accident_fact_rows(star).where(F.col("qtde_obitos") > 0)
+    fatal_ids = (accident_fact_rows(star, road=False).where(F.col("qtde_obitos") > 0)
                  .select(F.col("num_acidente").alias("__fatal_id")).distinct())
-    v = vehicle_fact_rows(star, carry_vehicle={"tipo_veiculo": "tipo_veiculo"})
+    v = vehicle_fact_rows(star, carry_vehicle={"tipo_veiculo": "tipo_veiculo"}, time=False)
     v = v.join(fatal_ids, v["num_acidente"] == fatal_ids["__fatal_id"], "left")
     return v.groupBy("tipo_veiculo").agg(
         _sum0("qtde_veiculos", "vehicles"),
@@ -100,7 +100,7 @@ def accidents_per_100k_by_state(spark: SparkSession, root: str) -> DataFrame:
     the sum over the localities having a member in it.
     """
     star = Star.from_tables(spark, root)
-    f = accident_fact_rows(star, carry_locality={"uf": "uf"})
+    f = accident_fact_rows(star, carry_locality={"uf": "uf"}, road=False)
     acc = f.groupBy("uf").agg(_sum0("qtde_acidente", "accidents"))
     dl = star.dim_localidade.df
     loc_pop = dl.groupBy("localidade").agg(F.max("qtde_habitantes").alias("hab"))
@@ -117,7 +117,7 @@ def alcohol_share_by_region(spark: SparkSession, root: str) -> DataFrame:
     from roadstar.functions.numbers import trim_ws
 
     f = victim_fact_rows(Star.from_tables(spark, root), carry_locality={"regiao": "regiao"},
-                         carry_victim={"susp_alcool": "susp_alcool"})
+                         carry_victim={"susp_alcool": "susp_alcool"}, time=False)
     yes = F.upper(trim_ws("susp_alcool")) == "SIM"
     agg = f.groupBy("regiao").agg(F.count(F.lit(1)).alias("victims"), F.count_if(yes).cast("bigint").alias("alcohol"))
     return agg.select("regiao", "victims", "alcohol", (F.col("alcohol") / F.col("victims")).alias("share"))
@@ -170,3 +170,44 @@ FROM (SELECT regiao, CAST(count(*) AS BIGINT) AS victims,
         CAST(count_if(coalesce(upper({q.tr('susp_alcool')}) = 'SIM', false)) AS BIGINT) AS alcohol
       FROM ({q.VICTIM_FACT_ROWS_SQL}) GROUP BY 1)
 """
+
+
+def locality_fleet_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Accidents per 1,000 registered vehicles of each locality.
+
+    Accident fact rows count as in the other star queries (repeats and
+    several members of one locality count each time); a locality's fleet is
+    the largest ``frota_total`` among its members.
+    """
+    star = Star.from_tables(spark, root)
+    f = accident_fact_rows(star, carry_locality={"localidade": "localidade"}, road=False)
+    acc = f.groupBy("localidade").agg(_sum0("qtde_acidente", "accidents"))
+    fleet = star.dim_localidade.df.groupBy("localidade").agg(F.max("frota_total").alias("frota_total"))
+    out = acc.join(fleet, acc["localidade"].eqNullSafe(fleet["localidade"]), "left")
+    rate = F.when(F.col("frota_total") != 0, F.col("accidents") * F.lit(1000.0) / F.col("frota_total"))
+    return out.select(acc["localidade"], "accidents", "frota_total", rate.alias("rate_per_1000"))
+
+
+def victims_by_role_and_equipment(spark: SparkSession, root: str) -> DataFrame:
+    """Victim fact rows, deaths and injured per role and safety equipment of the victim member."""
+    f = victim_fact_rows(Star.from_tables(spark, root),
+                         carry_victim={"tp_envolvido": "tp_envolvido", "equip_seguranca": "equip_seguranca"}, time=False)
+    return f.groupBy("tp_envolvido", "equip_seguranca").agg(
+        F.count(F.lit(1)).alias("victims"), F.count_if("flag_obito").cast("bigint").alias("deaths"),
+        F.count_if("flag_ferido").cast("bigint").alias("injured"))
+
+
+LOCALITY_FLEET_RATES_SQL = f"""
+WITH dl AS ({q.DIM_LOCALITY_SQL}),
+acc AS (SELECT localidade, CAST(coalesce(sum(qtde_acidente), 0) AS BIGINT) AS accidents
+        FROM ({q.ACCIDENT_FACT_ROWS_SQL}) GROUP BY 1),
+fleet AS (SELECT localidade, max(frota_total) AS frota_total FROM dl GROUP BY 1)
+SELECT acc.localidade, acc.accidents, fleet.frota_total,
+  CASE WHEN fleet.frota_total <> 0 THEN acc.accidents * 1000.0 / fleet.frota_total END AS rate_per_1000
+FROM acc LEFT JOIN fleet ON acc.localidade IS NOT DISTINCT FROM fleet.localidade
+"""
+VICTIMS_BY_ROLE_AND_EQUIPMENT_SQL = f"""
+SELECT tp_envolvido, equip_seguranca, CAST(count(*) AS BIGINT) AS victims,
+  CAST(count_if(flag_obito) AS BIGINT) AS deaths, CAST(count_if(flag_ferido) AS BIGINT) AS injured
+FROM ({q.VICTIM_FACT_ROWS_SQL}) GROUP BY 1, 2
+"""

@@ -90,3 +90,23 @@ TEXT_LENGTHS = {
     "regiao": 50, "fase_dia": 50, "tp_pista": 50, "faixa_idade": 50, "tp_envolvido": 50, "gravidade_lesao": 50,
 }
 DEFAULT_TEXT_LENGTH = 100
+
+# Declared column types of the gold tables (text lengths are checked separately, see TEXT_LENGTHS).
+GOLD_SCHEMAS = {
+    "dim_tempo": "pk_tempo int, data date, ano int, mes int, mes_ano int, dia_semana string",
+    "dim_localidade": ("pk_localidade int, localidade string, ano_ref int, mes_ref int, regiao string, uf string, "
+                       "cod_ibge int, municipio string, regiao_metropolitana string, qtde_habitantes bigint, "
+                       "frota_total bigint, frota_circulante bigint"),
+    "dim_condicao_via": ("pk_condicao_via int, fase_dia string, lim_velocidade string, tp_pista string, "
+                         "ind_guardrail string, ind_cantcentral string, ind_acostamento string"),
+    "dim_vitima": ("pk_vitima int, faixa_idade string, genero string, tp_envolvido string, gravidade_lesao string, "
+                   "equip_seguranca string, ind_motorista string, susp_alcool string"),
+    "dim_tipo_veiculo": "pk_tipo_veiculo int, tipo_veiculo string, ind_veic_estrangeiro string",
+    "fato_acidente": ("pk_fato_acidente bigint, num_acidente bigint, pk_tempo int, pk_localidade int, "
+                      "pk_condicao_via int, qtde_acidente int, qtde_acid_com_obitos int, qtde_envolvidos int, "
+                      "qtde_feridosilesos int, qtde_obitos int"),
+    "fato_vitima": ("pk_fato_vitima bigint, num_acidente bigint, pk_tempo int, pk_localidade int, pk_vitima int, "
+                    "flag_obito boolean, flag_ferido boolean"),
+    "fato_veiculo_acidente": ("pk_fato_veiculo bigint, num_acidente bigint, pk_tempo int, pk_localidade int, "
+                              "pk_tipo_veiculo int, qtde_veiculos int"),
+}

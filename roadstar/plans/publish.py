@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadstar.operators.quality import assert_no_null_keys, null_key_counts, primary_key_report
-from roadstar.plans.model import DIMENSIONS, FACTS, FOREIGN_KEYS, PRIMARY_KEYS
+from roadstar.plans.model import DIMENSIONS, FACTS, FOREIGN_KEYS, GOLD_SCHEMAS, PRIMARY_KEYS
 from roadstar.plans.star import Dimension, Star, number_fact
 
 LOG_SCHEMA = "seq bigint, version string, tables map<string, array<string>>"
@@ -174,6 +174,20 @@ def _summary(staged: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def create_tables(store: GoldStore) -> bool:
+    """Publish the eight gold tables empty, with their declared types, if nothing is published yet.
+
+    Returns True when the tables were created.
+    """
+    if store.tables():
+        return False
+    version, base = store.new_version()
+    for t, schema in GOLD_SCHEMAS.items():
+        store.spark.createDataFrame([], schema).write.parquet(f"{base}/{t}")
+    store.publish(version, {t: [f"{base}/{t}"] for t in GOLD_SCHEMAS})
+    return True
+
+
 def table_row_counts(store: GoldStore) -> DataFrame:
     """``table_name, total_rows`` of each published gold table."""
     out = None

@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from roadstar.functions.dates import calendar_parts, parse_date_text
 from roadstar.functions.numbers import to_integer
 from roadstar.functions.paths import path_segments
-from roadstar.operators.keys import dense_key, running_key
+from roadstar.operators.keys import chunk_counts, dense_key, running_key
 from roadstar.operators.lookup import lookup
 from roadstar.operators.materialize import materialize
 from roadstar.operators.ordered import first_in_order
-from roadstar.operators.quality import assert_no_null_keys, null_key_counts
+from roadstar.operators.quality import assert_no_null_keys
 from roadstar.plans.model import (
     ACCIDENT_MEASURES,
     FOREIGN_KEYS,
@@ -109,31 +109,45 @@ def victim_flags(envolvidos, feridos, obitos) -> dict:
     }
 
 
-def _time_and_locality(df: DataFrame, dims: "Star", carry_time=None, carry_locality=None) -> DataFrame:
+def _time_and_locality(df: DataFrame, dims: "Star", carry_time=None, carry_locality=None, time: bool = True) -> DataFrame:
+    """Resolve the time key (unless ``time`` is off: that lookup never changes row counts) and the locality key."""
     f = df.withColumn("__data", parse_date_text("data_acidente"))
-    f = lookup(f, dims.dim_tempo.df, [("__data", "data")], {"pk_tempo": "pk_tempo", **(carry_time or {})}, dims.dim_tempo.rows)
+    if time or carry_time:
+        f = lookup(f, dims.dim_tempo.df, [("__data", "data")], {"pk_tempo": "pk_tempo", **(carry_time or {})},
+                   dims.dim_tempo.rows)
+    else:
+        f = f.withColumn("pk_tempo", F.lit(None).cast("int"))
     f = lookup(f, dims.dim_localidade.df, [("chv_localidade", "localidade")],
                {"pk_localidade": "pk_localidade", **(carry_locality or {})}, dims.dim_localidade.rows)
     return f
 
 
-def accident_fact_rows(star: "Star", carry_time=None, carry_locality=None, carry_road=None) -> DataFrame:
-    """Accident fact rows before numbering, with ``file_path``/``record_no`` for ordering."""
+def accident_fact_rows(star: "Star", carry_time=None, carry_locality=None, carry_road=None,
+                       road: bool = True) -> DataFrame:
+    """Accident fact rows before numbering, with ``file_path``/``record_no`` for ordering.
+
+    ``road=False`` leaves out the road-condition lookup (and its key) for
+    queries that do not use it; the lookup is on a distinct dimension, so it
+    never changes the number of rows.
+    """
     f = _time_and_locality(star.accidents, star, carry_time, carry_locality)
-    f = lookup(f, star.dim_condicao_via.df, [(a, a) for a in ROAD_ATTRIBUTES],
-               {"pk_condicao_via": "pk_condicao_via", **(carry_road or {})}, star.dim_condicao_via.rows)
+    if road or carry_road:
+        f = lookup(f, star.dim_condicao_via.df, [(a, a) for a in ROAD_ATTRIBUTES],
+                   {"pk_condicao_via": "pk_condicao_via", **(carry_road or {})}, star.dim_condicao_via.rows)
     extra = list((carry_time or {}).values()) + list((carry_locality or {}).values()) + list((carry_road or {}).values())
     return f.select(
         "file_path", "record_no",
         to_integer("num_acidente", 64).alias("num_acidente"),
-        "pk_tempo", "pk_localidade", "pk_condicao_via",
+        "pk_tempo", "pk_localidade", *(["pk_condicao_via"] if road or carry_road else []),
         *[to_integer(m, 32).alias(m) for m in ACCIDENT_MEASURES],
         *extra,
     )
 
 
-def victim_fact_rows(star: "Star", carry_time=None, carry_locality=None, carry_victim=None) -> DataFrame:
-    f = _time_and_locality(star.victims, star, carry_time, carry_locality)
+def victim_fact_rows(star: "Star", carry_time=None, carry_locality=None, carry_victim=None,
+                     time: bool = True) -> DataFrame:
+    """Victim fact rows before numbering; ``time=False`` skips the time lookup (``pk_tempo`` null)."""
+    f = _time_and_locality(star.victims, star, carry_time, carry_locality, time)
     f = lookup(f, star.dim_vitima.df, [(a, a) for a in VICTIM_ATTRIBUTES],
                {"pk_vitima": "pk_vitima", **(carry_victim or {})}, star.dim_vitima.rows)
     flags = victim_flags(to_integer("qtde_envolvidos"), to_integer("qtde_feridosilesos"), to_integer("qtde_obitos"))
@@ -147,8 +161,12 @@ def victim_fact_rows(star: "Star", carry_time=None, carry_locality=None, carry_v
     )
 
 
-def vehicle_fact_rows(star: "Star", carry_time=None, carry_locality=None, carry_vehicle=None) -> DataFrame:
-    """Vehicle rows inherit date and locality from their accident's first record (exact id text)."""
+def vehicle_fact_rows(star: "Star", carry_time=None, carry_locality=None, carry_vehicle=None,
+                      time: bool = True) -> DataFrame:
+    """Vehicle rows inherit date and locality from their accident's first record (exact id text).
+
+    ``time=False`` skips the time lookup (``pk_tempo`` null).
+    """
     first = star.first_seen.select(
         F.col("num_acidente").alias("__fs_id"),
         F.col("data_acidente").alias("__fs_data"),
@@ -158,7 +176,7 @@ def vehicle_fact_rows(star: "Star", carry_time=None, carry_locality=None, carry_
     joined = v.join(first, v["num_acidente"].eqNullSafe(first["__fs_id"]), "left")
     v = joined.select(*[v[c] for c in v.columns],
                       F.col("__fs_data").alias("data_acidente"), F.col("__fs_loc").alias("chv_localidade"))
-    f = _time_and_locality(v, star, carry_time, carry_locality)
+    f = _time_and_locality(v, star, carry_time, carry_locality, time)
     f = lookup(f, star.dim_tipo_veiculo.df, [(a, a) for a in VEHICLE_ATTRIBUTES],
                {"pk_tipo_veiculo": "pk_tipo_veiculo", **(carry_vehicle or {})}, star.dim_tipo_veiculo.rows)
     extra = list((carry_time or {}).values()) + list((carry_locality or {}).values()) + list((carry_vehicle or {}).values())
@@ -183,12 +201,24 @@ FACT_KEYS = {"fato_acidente": "pk_fato_acidente", "fato_vitima": "pk_fato_vitima
              "fato_veiculo_acidente": "pk_fato_veiculo"}
 
 
-def number_fact(rows: DataFrame, table: str, start=1) -> DataFrame:
+def number_fact(rows: DataFrame, table: str, start=1, counts: DataFrame | None = None) -> DataFrame:
     """Number fact rows 1..N (or from ``start``) in source order; rows of one record by locality key."""
-    keyed = running_key(rows, FACT_KEYS[table], tiebreak=["pk_localidade"], start=start)
+    keyed = running_key(rows, FACT_KEYS[table], tiebreak=["pk_localidade"], start=start, counts=counts)
     return keyed.select(*FACT_COLUMNS[table])
 
 
+def counts_with_null_keys(rows: DataFrame, table: str) -> tuple[DataFrame, list]:
+    """Chunk counts for numbering plus the null count of each foreign key, in one pass over the rows.
+
+    Returns the materialised chunk counts and the null-key report rows.
+    """
+    keys = [k for k, _ in FOREIGN_KEYS[table]]
+    counts, _ = materialize(chunk_counts(rows, extra=[F.count_if(F.col(k).isNull()).alias(k) for k in keys]))
+    totals = counts.agg(*[F.coalesce(F.sum(k), F.lit(0)).alias(k) for k in keys]).first()
+    report = [{"table_name": table, "column_name": k, "null_count": int(totals[k])} for k in keys]
+    return counts, report
+
+
 class Star:
     """Inputs and dimensions of one star build, each dimension computed once.
 
@@ -264,7 +294,8 @@ class Star:
     def fact(self, table: str, check: bool = True, start=1) -> DataFrame:
         """A numbered fact; with ``check`` the null-key gate runs first and raises on a null key."""
         rows = self.fact_rows(table)
-        if check:
-            keys = [k for k, _ in FOREIGN_KEYS[table]]
-            assert_no_null_keys(null_key_counts(rows, table, keys).collect(), table)
-        return number_fact(rows, table, start)
+        if not check:
+            return number_fact(rows, table, start)
+        counts, report = counts_with_null_keys(rows, table)
+        assert_no_null_keys(report, table)
+        return number_fact(rows, table, start, counts=counts)

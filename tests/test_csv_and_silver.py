@@ -91,3 +91,26 @@ def test_snake_case_rename(spark):
     assert rename_snake_case(df).columns == ["codigo_ibge", "qtde_habitantes"]
     with pytest.raises(ColumnNameCollision):
         rename_snake_case(spark.createDataFrame([(1, 2)], "`A b` int, `a_B` int"))
+
+
+def test_splittable_scan_numbers_records_across_blocks(spark, tmp_path):
+    root = str(tmp_path / "big")
+    lines = "".join(f"{i};2023-01-{1 + i % 28:02d};obs {i}\n" for i in range(1, 301))
+    write(root, "r/Acidentes_DadosAbertos_20230101.csv", "num_acidente;data_acidente;obs_local\n" + lines)
+    write(root, "r/Acidentes_DadosAbertos_20230102.csv", "num_acidente;data_acidente;obs_local\n" + "".join(lines.splitlines(True)[:150]))
+    catalog = spark.createDataFrame([("r/Acidentes_DadosAbertos_20230101.csv", HEAD, "UTF-8", False),
+                                     ("r/Acidentes_DadosAbertos_20230102.csv", HEAD, "UTF-8", False)],
+                                    "file_path string, header array<string>, encoding string, has_bom boolean")
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "512")
+    try:
+        df = scan_landed(spark, root, catalog, splittable=True)
+        assert df.rdd.getNumPartitions() > 4
+        got = [(r[0], r[1], r[2]) for r in df.select("file_path", "record_no", "num_acidente").collect()]
+    finally:
+        spark.conf.set(key, before)
+    for f in ("r/Acidentes_DadosAbertos_20230101.csv", "r/Acidentes_DadosAbertos_20230102.csv"):
+        mine = sorted((n, int(a)) for p, n, a in got if p == f)
+        assert mine == [(i, i) for i in range(1, len(mine) + 1)]
+    assert len(got) == 450

@@ -41,3 +41,20 @@ def test_rebuild_reload_append_and_a_failed_rebuild(spark, tmp_path):
     with pytest.raises(NullKeyError):
         publish.rebuild_all(store, Star.from_tables(spark, bad))
     assert store.tables() == before_fail
+
+
+def test_created_tables_are_typed_and_match_a_rebuild(spark, tmp_path):
+    from pyspark.sql.types import _parse_datatype_string
+
+    from roadstar.plans.model import GOLD_SCHEMAS
+
+    store = publish.GoldStore(spark, str(tmp_path / "gold"))
+    assert publish.create_tables(store)
+    assert not publish.create_tables(store)
+    assert {r[0]: r[1] for r in publish.table_row_counts(store).collect()} == {t: 0 for t in GOLD_SCHEMAS}
+    root = write_tables(spark, str(tmp_path / "tables"))
+    publish.rebuild_all(store, Star.from_tables(spark, root))
+    for t, ddl in GOLD_SCHEMAS.items():
+        got = [(f.name, f.dataType) for f in store.read(t).schema.fields]
+        want = [(f.name, f.dataType) for f in _parse_datatype_string(ddl).fields]
+        assert got == want, t
