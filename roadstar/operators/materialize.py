@@ -30,11 +30,19 @@ def checkpoint_dir(df: DataFrame) -> str | None:
 
 
 def materialize(df: DataFrame) -> tuple[DataFrame, int]:
-    """Compute ``df`` once and return it with its row count."""
+    """Compute ``df`` once and return it with its row count.
+
+    With a checkpoint folder, ``df`` is persisted first so that writing the
+    checkpoint reads the computed blocks instead of computing ``df`` again,
+    then unpersisted once the checkpoint holds it.
+    """
     if checkpoint_dir(df):
+        df.persist(StorageLevel.MEMORY_AND_DISK)
         out = df.checkpoint(eager=True)
-    else:
-        out = df.persist(StorageLevel.MEMORY_AND_DISK)
+        n = out.count()
+        df.unpersist()
+        return out, n
+    out = df.persist(StorageLevel.MEMORY_AND_DISK)
     return out, out.count()
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from roadstar.operators.quality import assert_no_null_keys, null_key_counts, primary_key_report
 from roadstar.plans.model import DIMENSIONS, FACTS, FOREIGN_KEYS, GOLD_SCHEMAS, PRIMARY_KEYS
-from roadstar.plans.star import Dimension, Star, number_fact
+from roadstar.plans.star import Dimension, Star, counts_with_null_keys, number_fact
 
 LOG_SCHEMA = "seq bigint, version string, tables map<string, array<string>>"
 
@@ -72,13 +72,13 @@ def _stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _validate(staged: dict[str, DataFrame]) -> None:
+def _validate(staged: dict[str, DataFrame], check_null_keys: bool = True) -> None:
     """Null foreign keys in any fact, or null or repeated primary keys in any table, stop the publication.
 
     All null-key counts run as one job, and all primary-key reports as another.
     """
     facts = [null_key_counts(staged[t], t, [k for k, _ in FOREIGN_KEYS[t]]) for t in FACTS if t in staged]
-    if facts:
+    if facts and check_null_keys:
         assert_no_null_keys(_union(facts).collect())
     reports = _union([primary_key_report(df, t, PRIMARY_KEYS[t]) for t, df in staged.items()]).collect()
     bad = [f"{r['table_name']}: {r['null_keys']} null and {r['duplicate_keys']} repeated keys"
@@ -87,6 +87,23 @@ def _validate(staged: dict[str, DataFrame]) -> None:
         raise PublishError("; ".join(bad))
 
 
+def _gated_facts(star: Star, starts: dict[str, int] | None = None) -> dict[str, DataFrame]:
+    """Numbered facts, after the null-key gate has passed for all three.
+
+    The gate's null counts come from the same pass that counts rows per
+    chunk for the numbering, so no fact is written before every fact is
+    known to have all its keys.
+    """
+    gated, reports = {}, []
+    for t in FACTS:
+        rows = star.fact_rows(t)
+        counts, report = counts_with_null_keys(rows, t)
+        reports.extend(report)
+        gated[t] = (rows, counts)
+    assert_no_null_keys(reports)
+    return {t: number_fact(rows, t, (starts or {}).get(t, 1), counts=counts) for t, (rows, counts) in gated.items()}
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
@@ -106,9 +123,9 @@ def rebuild_all(store: GoldStore, star: Star) -> DataFrame:
         staged[t] = _stage(star.dimension_plan(t), f"{base}/{t}")
         dims[t] = Dimension(staged[t], staged[t].count())
     built = Star(star.accidents, star.localities, star.victims, star.vehicles, dimensions=dims)
-    for t in FACTS:
-        staged[t] = _stage(number_fact(built.fact_rows(t), t), f"{base}/{t}")
-    _validate(staged)
+    for t, df in _gated_facts(built).items():
+        staged[t] = _stage(df, f"{base}/{t}")
+    _validate(staged, check_null_keys=False)
     store.publish(version, {t: [f"{base}/{t}"] for t in staged})
     return _summary(staged)
 
@@ -126,8 +143,8 @@ def reload_facts(store: GoldStore, star_records: Star) -> DataFrame:
     star = Star(star_records.accidents, star_records.localities, star_records.victims, star_records.vehicles,
                 dimensions=dims)
     version, base = store.new_version()
-    staged = {t: _stage(number_fact(star.fact_rows(t), t), f"{base}/{t}") for t in FACTS}
-    _validate(staged)
+    staged = {t: _stage(df, f"{base}/{t}") for t, df in _gated_facts(star).items()}
+    _validate(staged, check_null_keys=False)
     store.publish(version, {**published, **{t: [f"{base}/{t}"] for t in FACTS}})
     return _summary(staged).select("table_name", "rows")
 
@@ -145,16 +162,16 @@ def append_facts(store: GoldStore, new_records: Star, first_seen: DataFrame | No
     star = Star(new_records.accidents, new_records.localities, new_records.victims, new_records.vehicles,
                 dimensions=dims, first_seen=first_seen)
     version, base = store.new_version()
-    staged, report = {}, []
+    before = {}
     for t in FACTS:
-        key = PRIMARY_KEYS[t]
-        stored = store.read(t)
-        before = stored.agg(F.count(F.lit(1)).alias("n"), F.max(key).alias("m")).first()
-        start = int(before["m"] or 0) + 1
-        staged[t] = _stage(number_fact(star.fact_rows(t), t, start=start), f"{base}/{t}")
+        b = store.read(t).agg(F.count(F.lit(1)).alias("n"), F.max(PRIMARY_KEYS[t]).alias("m")).first()
+        before[t] = (int(b["n"]), int(b["m"] or 0) + 1)
+    staged, report = {}, []
+    for t, df in _gated_facts(star, {t: start for t, (_, start) in before.items()}).items():
+        staged[t] = _stage(df, f"{base}/{t}")
         added = staged[t].count()
-        report.append((t, int(before["n"]), added, start, start + added - 1))
-    _validate(staged)
+        report.append((t, before[t][0], added, before[t][1], before[t][1] + added - 1))
+    _validate(staged, check_null_keys=False)
     merged = {t: published[t] + [f"{base}/{t}"] for t in FACTS}
     combined = [primary_key_report(store.spark.read.parquet(*merged[t]), t, PRIMARY_KEYS[t]) for t in FACTS]
     clashes = [r["table_name"] for r in _union(combined).collect() if r["duplicate_keys"] or r["null_keys"]]

@@ -18,6 +18,7 @@ from roadstar.functions.flags import normalize_flag
 from roadstar.functions.nulls import PROFILE_NULL_TOKENS, null_if_token
 from roadstar.functions.numbers import to_double, to_integer, trim_ws
 from roadstar.functions.paths import path_segments, reference_date
+from roadstar.operators.materialize import can_broadcast
 from roadstar.operators.ordered import first_in_order
 from roadstar.plans import sqlparts as q
 from roadstar.plans.model import FLAG_COLUMNS
@@ -259,15 +260,21 @@ def ingestion_date_column(spark: SparkSession, root: str, run_date: datetime.dat
     return acc.select("file_path", "record_no", F.lit(run_date).cast("date").alias("ingestion_date"))
 
 
+# Catalog rows carry a header array each; a smaller bound than for narrow lookup tables.
+CATALOG_BROADCAST_MAX_ROWS = 100_000
+
+
 def short_records(spark: SparkSession, root: str) -> DataFrame:
     """Records missing trailing fields of their file's header: fields present before the first gap."""
     files = read_table(spark, root, LANDING_FILES).select(F.col("file_path").alias("__fp"), "header")
+    # One row per landed file; broadcast only when the catalog is known to be small.
+    small = can_broadcast(files.count(), CATALOG_BROADCAST_MAX_ROWS)
     parts = []
     for name in (ACCIDENTS, LOCALITIES, VICTIMS, VEHICLES):
         t = read_table(spark, root, name)
         cols = data_columns(t)
         by_name = F.map_from_arrays(F.array(*[F.lit(c) for c in cols]), F.array(*[F.col(c) for c in cols]))
-        j = t.join(F.broadcast(files), t["file_path"] == files["__fp"], "inner")
+        j = t.join(F.broadcast(files) if small else files, t["file_path"] == files["__fp"], "inner")
         vals = F.transform("header", lambda h: F.element_at(by_name, h))
         gap = F.array_position(F.transform(vals, lambda x: x.isNull()), True)
         parts.append(j.select("file_path", "record_no", gap.alias("gap"), F.size("header").alias("expected"))
