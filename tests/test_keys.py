@@ -38,3 +38,28 @@ def test_first_in_order_handles_a_hot_group(spark):
                          extra=[F.count(F.lit(1)).alias("n")])
     got = {r["id"]: (r["file_path"], r["record_no"], r["n"]) for r in out.collect()}
     assert got == {"hot": ("f0/x.csv", 3, 2999), "cold": ("f9/x.csv", 5, 1), None: ("f0/x.csv", 2, 1)}
+
+
+def test_lookup_gives_the_same_rows_broadcast_or_shuffled(spark):
+    from roadstar.operators.lookup import lookup
+
+    facts = spark.createDataFrame([("a", 1), ("a", 2), (None, 3), ("b", 4), ("z", 5)] + [("a", i) for i in range(6, 300)],
+                                  "k string, v int")
+    dim = spark.createDataFrame([(1, "a"), (2, None), (3, "b"), (4, "b")], "pk int, k string")
+    small = lookup(facts, dim, [("k", "k")], ["pk"], table_rows=4)
+    big = lookup(facts, dim, [("k", "k")], ["pk"], table_rows=4, max_broadcast_rows=0)
+    assert sorted(map(tuple, small.collect()), key=str) == sorted(map(tuple, big.collect()), key=str)
+    got = {(r["v"], r["pk"]) for r in small.where("v <= 5").collect()}
+    assert got == {(1, 1), (2, 1), (3, 2), (4, 3), (4, 4), (5, None)}
+
+
+def test_running_key_with_precomputed_counts(spark):
+    from roadstar.operators.keys import chunk_counts
+
+    data = [("f/a.csv", p) for p in range(1, 50)] + [("e/b.csv", p) for p in range(1, 20)]
+    df = spark.createDataFrame(data, "file_path string, record_no bigint")
+    counts = chunk_counts(df, chunk_rows=7)
+    a = [tuple(r) for r in running_key(df, "k", chunk_rows=7, counts=counts).orderBy("k").collect()]
+    b = [tuple(r) for r in running_key(df, "k", chunk_rows=7).orderBy("k").collect()]
+    assert a == b and [r[0] for r in a] == list(range(1, len(data) + 1))
+    assert a[0][1:] == ("e/b.csv", 1)
