@@ -38,6 +38,29 @@ def dense_key(df: DataFrame, order_by: Sequence[Column | str], key_name: str, ke
     return df.select(*cols)
 
 
+def dense_key_ranged(df: DataFrame, order_by: Sequence[Column | str], key_name: str, key_type: str = "int",
+                     partitions: int = 64) -> DataFrame:
+    """``dense_key`` for tables too large for one ordered window.
+
+    Rows are range-partitioned in the key order and materialised, which
+    pins each row's partition; partition sizes are counted into a small
+    table of cumulative offsets, and each row's key is its partition's
+    offset plus its rank inside the partition.
+    """
+    from roadstar.operators.materialize import materialize
+
+    order = [_asc(c) for c in order_by]
+    ranged, _ = materialize(df.repartitionByRange(partitions, *order).withColumn("__part", F.spark_partition_id()))
+    sizes = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
+    # At most ``partitions`` rows.
+    w_all = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = sizes.select("__part", (F.sum("__n").over(w_all) - F.col("__n")).alias("__base"))
+    j = ranged.join(F.broadcast(offsets), "__part")
+    w = Window.partitionBy("__part").orderBy(*order)
+    key = (F.col("__base") + F.row_number().over(w)).cast(key_type).alias(key_name)
+    return j.select(key, *[F.col(c) for c in df.columns])
+
+
 def chunk_counts(df: DataFrame, path_col: str = "file_path", pos_col: str = "record_no",
                  chunk_rows: int = CHUNK_ROWS, extra: Sequence[Column] = ()) -> DataFrame:
     """Rows per (file, chunk of ``chunk_rows`` consecutive positions), plus ``extra`` aggregates.

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from roadstar.functions.dates import calendar_parts, parse_date_text
 from roadstar.functions.numbers import to_integer
 from roadstar.functions.paths import path_segments
-from roadstar.operators.keys import chunk_counts, dense_key, running_key
+from roadstar.operators.keys import chunk_counts, dense_key, dense_key_ranged, running_key
 from roadstar.operators.lookup import lookup
 from roadstar.operators.materialize import materialize
 from roadstar.operators.ordered import first_in_order
@@ -51,15 +51,22 @@ class Dimension:
 # ---------------------------------------------------------------- dimensions
 
 
-def dim_time(accidents: DataFrame) -> DataFrame:
+def _key(members: DataFrame, order, key_name: str, partitions: int | None) -> DataFrame:
+    """Number members 1..n in ``order``: one ordered window, or range partitions when ``partitions`` is set."""
+    if partitions:
+        return dense_key_ranged(members, order, key_name, partitions=partitions)
+    return dense_key(members, order, key_name)
+
+
+def dim_time(accidents: DataFrame, partitions: int | None = None) -> DataFrame:
     """One member per distinct parsed accident date, keyed in date order; null member last."""
     dates = accidents.select(parse_date_text("data_acidente").alias("data")).distinct()
-    keyed = dense_key(dates, ["data"], "pk_tempo")
+    keyed = _key(dates, ["data"], "pk_tempo", partitions)
     parts = calendar_parts("data")
     return keyed.select("pk_tempo", "data", *[v.alias(k) for k, v in parts.items()])
 
 
-def dim_locality(localities: DataFrame) -> DataFrame:
+def dim_locality(localities: DataFrame, partitions: int | None = None) -> DataFrame:
     """Distinct locality rows after integer coercion, keyed by all eleven columns in order."""
     cols = []
     for c in ("chv_localidade", "ano_referencia", "mes_referencia", "regiao", "uf", "codigo_ibge", "municipio",
@@ -67,25 +74,26 @@ def dim_locality(localities: DataFrame) -> DataFrame:
         expr = to_integer(c, LOCALITY_INTEGERS[c]) if c in LOCALITY_INTEGERS else F.col(c)
         cols.append(expr.alias(LOCALITY_RENAMES.get(c, c)))
     members = localities.select(*cols).distinct()
-    return dense_key(members, LOCALITY_OUTPUT, "pk_localidade")
+    return _key(members, LOCALITY_OUTPUT, "pk_localidade", partitions)
 
 
-def attribute_dimension(records: DataFrame, attributes: tuple[str, ...], key_name: str) -> DataFrame:
+def attribute_dimension(records: DataFrame, attributes: tuple[str, ...], key_name: str,
+                        partitions: int | None = None) -> DataFrame:
     """Distinct combinations of ``attributes`` (null equal to null), keyed in attribute order."""
     members = records.select(*attributes).distinct()
-    return dense_key(members, attributes, key_name)
+    return _key(members, attributes, key_name, partitions)
 
 
-def dim_road_condition(accidents: DataFrame) -> DataFrame:
-    return attribute_dimension(accidents, ROAD_ATTRIBUTES, "pk_condicao_via")
+def dim_road_condition(accidents: DataFrame, partitions: int | None = None) -> DataFrame:
+    return attribute_dimension(accidents, ROAD_ATTRIBUTES, "pk_condicao_via", partitions)
 
 
-def dim_victim(victims: DataFrame) -> DataFrame:
-    return attribute_dimension(victims, VICTIM_ATTRIBUTES, "pk_vitima")
+def dim_victim(victims: DataFrame, partitions: int | None = None) -> DataFrame:
+    return attribute_dimension(victims, VICTIM_ATTRIBUTES, "pk_vitima", partitions)
 
 
-def dim_vehicle_type(vehicles: DataFrame) -> DataFrame:
-    return attribute_dimension(vehicles, VEHICLE_ATTRIBUTES, "pk_tipo_veiculo")
+def dim_vehicle_type(vehicles: DataFrame, partitions: int | None = None) -> DataFrame:
+    return attribute_dimension(vehicles, VEHICLE_ATTRIBUTES, "pk_tipo_veiculo", partitions)
 
 
 def accident_first_seen(accidents: DataFrame) -> DataFrame:
@@ -226,12 +234,15 @@ class Star:
     (``file_path``, ``record_no`` and text columns with null tokens as null).
     Stored dimensions may be passed in to resolve keys against them, and a
     first-seen accident lookup covering more accidents than ``accidents``.
+    ``dimension_partitions`` numbers dimensions over that many range
+    partitions instead of one ordered window, for very large dimensions.
     """
 
     def __init__(self, accidents: DataFrame, localities: DataFrame, victims: DataFrame | None = None,
                  vehicles: DataFrame | None = None, dimensions: dict[str, Dimension] | None = None,
-                 first_seen: DataFrame | None = None):
+                 first_seen: DataFrame | None = None, dimension_partitions: int | None = None):
         self.accidents = accidents
+        self.dimension_partitions = dimension_partitions
         self._first_seen = first_seen
         self.localities = localities
         self.victims = victims
@@ -253,31 +264,32 @@ class Star:
         """The dimension as given, or its (lazy) plan from the records."""
         if table in self._given:
             return self._given[table].df
-        return {"dim_tempo": lambda: dim_time(self.accidents),
-                "dim_localidade": lambda: dim_locality(self.localities),
-                "dim_condicao_via": lambda: dim_road_condition(self.accidents),
-                "dim_vitima": lambda: dim_victim(self.victims),
-                "dim_tipo_veiculo": lambda: dim_vehicle_type(self.vehicles)}[table]()
+        p = self.dimension_partitions
+        return {"dim_tempo": lambda: dim_time(self.accidents, p),
+                "dim_localidade": lambda: dim_locality(self.localities, p),
+                "dim_condicao_via": lambda: dim_road_condition(self.accidents, p),
+                "dim_vitima": lambda: dim_victim(self.victims, p),
+                "dim_tipo_veiculo": lambda: dim_vehicle_type(self.vehicles, p)}[table]()
 
     @property
     def dim_tempo(self) -> Dimension:
-        return self._dim("dim_tempo", lambda: dim_time(self.accidents))
+        return self._dim("dim_tempo", lambda: self.dimension_plan("dim_tempo"))
 
     @property
     def dim_localidade(self) -> Dimension:
-        return self._dim("dim_localidade", lambda: dim_locality(self.localities))
+        return self._dim("dim_localidade", lambda: self.dimension_plan("dim_localidade"))
 
     @property
     def dim_condicao_via(self) -> Dimension:
-        return self._dim("dim_condicao_via", lambda: dim_road_condition(self.accidents))
+        return self._dim("dim_condicao_via", lambda: self.dimension_plan("dim_condicao_via"))
 
     @property
     def dim_vitima(self) -> Dimension:
-        return self._dim("dim_vitima", lambda: dim_victim(self.victims))
+        return self._dim("dim_vitima", lambda: self.dimension_plan("dim_vitima"))
 
     @property
     def dim_tipo_veiculo(self) -> Dimension:
-        return self._dim("dim_tipo_veiculo", lambda: dim_vehicle_type(self.vehicles))
+        return self._dim("dim_tipo_veiculo", lambda: self.dimension_plan("dim_tipo_veiculo"))
 
     def dimension(self, table: str) -> Dimension:
         return getattr(self, table)

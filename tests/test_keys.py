@@ -63,3 +63,16 @@ def test_running_key_with_precomputed_counts(spark):
     b = [tuple(r) for r in running_key(df, "k", chunk_rows=7).orderBy("k").collect()]
     assert a == b and [r[0] for r in a] == list(range(1, len(data) + 1))
     assert a[0][1:] == ("e/b.csv", 1)
+
+
+def test_ranged_dense_key_equals_the_single_window(spark):
+    from roadstar.operators.keys import dense_key_ranged
+
+    rng = random.Random(3)
+    rows = {(rng.choice(["a", "b", None, "á", "B"]), rng.choice([None, "x", "y", "10", "9"]), rng.randint(0, 40))
+            for _ in range(600)}
+    df = spark.createDataFrame(sorted(rows, key=str), "p string, q string, r int").repartition(5)
+    one = {tuple(r) for r in dense_key(df, ["p", "q", "r"], "pk").collect()}
+    ranged = {tuple(r) for r in dense_key_ranged(df, ["p", "q", "r"], "pk", partitions=7).collect()}
+    assert one == ranged
+    assert sorted(r[0] for r in ranged) == list(range(1, len(rows) + 1))

@@ -87,3 +87,12 @@ def test_star_reuses_given_dimensions(spark, golden):
     star = Star.from_tables(spark, golden)
     first = star.dim_tempo
     assert star.dim_tempo is first and first.rows == 4
+
+
+def test_ranged_dimension_numbering_builds_the_same_star(spark, golden):
+    plain = Star.from_tables(spark, golden)
+    ranged = Star(plain.accidents, plain.localities, plain.victims, plain.vehicles, dimension_partitions=3)
+    for t in ("dim_tempo", "dim_localidade", "dim_condicao_via", "dim_vitima", "dim_tipo_veiculo"):
+        assert {tuple(r) for r in plain.dimension(t).df.collect()} == {tuple(r) for r in ranged.dimension(t).df.collect()}
+    assert ({tuple(r) for r in plain.fact("fato_acidente").collect()}
+            == {tuple(r) for r in ranged.fact("fato_acidente").collect()})
