@@ -288,3 +288,28 @@ SELECT dataset_name, column_name, CAST(count(*) AS BIGINT) AS rows, CAST(count_i
   CAST(count(DISTINCT value) AS BIGINT) AS distinct_count
 FROM ({_HEADS}) GROUP BY 1, 2
 """
+
+
+def profile_landed(spark: SparkSession, landing_root: str, catalog: DataFrame, sample_rows: int | None = None,
+                   splittable: bool = False) -> DataFrame:
+    """Null and type profile of landed CSV files per domain, read straight from storage.
+
+    Each domain's files are read by their own headers; with ``sample_rows``
+    only the first records in source order are profiled.
+    """
+    from roadstar.plans.ingest import routed
+    from roadstar.sources.csv import scan_landed
+
+    files = routed(catalog).where(~F.col("refused"))
+    datasets = {}
+    for r in files.select("domain_name").distinct().orderBy("domain_name").collect():
+        recs = scan_landed(spark, landing_root, files.where(F.col("domain_name") == r["domain_name"]),
+                           splittable=splittable)
+        if sample_rows is not None:
+            recs = recs.orderBy(path_segments("file_path"), F.col("record_no")).limit(sample_rows)
+        datasets[r["domain_name"]] = recs.select(*data_columns(recs))
+    if not datasets:
+        return spark.createDataFrame([], "dataset_name string, column_name string, rows bigint, null_count bigint, "
+                                         "distinct_count bigint, inferred_type string")
+    s = P.inferred_type(P.column_summary(spark, datasets))
+    return s.select("dataset_name", "column_name", "rows", "null_count", "distinct_count", "inferred_type")

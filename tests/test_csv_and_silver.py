@@ -114,3 +114,15 @@ def test_splittable_scan_numbers_records_across_blocks(spark, tmp_path):
         mine = sorted((n, int(a)) for p, n, a in got if p == f)
         assert mine == [(i, i) for i in range(1, len(mine) + 1)]
     assert len(got) == 450
+
+
+def test_profile_straight_from_landed_files(spark, landing):
+    from roadstar.plans.profiling import profile_landed
+
+    root, catalog = landing
+    rows = {(r[0], r[1]): tuple(r)[2:] for r in profile_landed(spark, root, catalog).collect()}
+    assert rows[("Acidentes_DadosAbertos", "obs_local")] == (5, 3, 2, "string_or_categorical")
+    assert rows[("Acidentes_DadosAbertos", "num_acidente")][3] == "probably_numeric"
+    assert rows[("Vitimas_DadosAbertos", "genero")] == (2, 0, 2, "string_or_categorical")
+    first = {(r[0], r[1]): r[2] for r in profile_landed(spark, root, catalog, sample_rows=2).collect()}
+    assert first[("Acidentes_DadosAbertos", "num_acidente")] == 2
