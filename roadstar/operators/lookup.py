@@ -2,7 +2,10 @@
 
 A lookup is a left outer equi-join in which null matches null. The lookup
 table is broadcast only when its row count is known and under a bound;
-otherwise Spark shuffles both sides on the match columns.
+otherwise both sides are shuffled on the match columns plus a salt: each
+input row gets one of ``salts`` buckets from a hash of its columns, and the
+lookup table is repeated once per bucket, so a key held by a large share of
+the input is spread over ``salts`` tasks.
 """
 
 from __future__ import annotations
@@ -24,21 +27,30 @@ def lookup(
     table_rows: int | None = None,
     how: str = "left",
     max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    salts: int = 16,
 ) -> DataFrame:
     """Join ``table`` to ``df`` on ``(df column, table column)`` pairs, null equal to null.
 
     ``take`` names the table columns to add to ``df`` (a dict renames them:
     table column -> output name); every other table column is dropped. A
-    ``df`` column with the name of an added column is replaced by it. A key held by several table rows multiplies the row,
-    as a relational join does.
+    ``df`` column with the name of an added column is replaced by it. A key
+    held by several table rows multiplies the row, as a relational join
+    does. ``salts`` (used only without broadcast) spreads hot keys.
     """
     take = dict(take) if isinstance(take, dict) else {c: c for c in take}
     needed = list(dict.fromkeys([r for _, r in on] + list(take)))
     renamed = table.select(*[F.col(c).alias(f"__lk_{c}") for c in needed])
-    if can_broadcast(table_rows, max_broadcast_rows):
-        renamed = F.broadcast(renamed)
-    cond = reduce(lambda a, b: a & b, [df[l].eqNullSafe(renamed[f"__lk_{r}"]) for l, r in on])
-    joined = df.join(renamed, cond, how)
+    if can_broadcast(table_rows, max_broadcast_rows) or salts <= 1:
+        if can_broadcast(table_rows, max_broadcast_rows):
+            renamed = F.broadcast(renamed)
+        left = df
+        cond = reduce(lambda a, b: a & b, [left[l].eqNullSafe(renamed[f"__lk_{r}"]) for l, r in on])
+    else:
+        left = df.withColumn("__salt", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salts)))
+        renamed = renamed.withColumn("__lk_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)).cast("array<bigint>")))
+        cond = reduce(lambda a, b: a & b, [left[l].eqNullSafe(renamed[f"__lk_{r}"]) for l, r in on])
+        cond = cond & (left["__salt"] == renamed["__lk_salt"])
+    joined = left.join(renamed, cond, how)
     outs = set(take.values())
-    kept = [df[c] for c in df.columns if c not in outs]
+    kept = [left[c] for c in df.columns if c not in outs]
     return joined.select(*kept, *[renamed[f"__lk_{c}"].alias(o) for c, o in take.items()])
