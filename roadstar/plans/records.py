@@ -489,3 +489,13 @@ FROM (SELECT CASE WHEN tp_acidente IS NULL OR tp_acidente IN {q.PROFILE_TOKENS}
         CAST(count(*) AS BIGINT) AS count FROM accident_rows GROUP BY 1)
 ORDER BY count DESC, value LIMIT 10
 """
+NUMERIC_HISTOGRAM_SQL = f"""
+WITH x AS (SELECT {q.num('qtde_envolvidos')} AS v FROM accident_rows),
+b AS (SELECT CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo,
+             CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi FROM x WHERE v IS NOT NULL),
+bins AS (SELECT CAST(i AS INTEGER) AS bin, lo + (i - 1) * (hi - lo) / 30 AS lower, lo + i * (hi - lo) / 30 AS upper
+         FROM b, range(1, 31) t(i) WHERE lo IS NOT NULL),
+c AS (SELECT CAST(least(floor((v - lo) / ((hi - lo) / 30)) + 1, 30) AS INTEGER) AS bin, count(*) AS n
+      FROM x, b WHERE v IS NOT NULL GROUP BY 1)
+SELECT bins.bin, bins.lower, bins.upper, CAST(coalesce(c.n, 0) AS BIGINT) AS count FROM bins LEFT JOIN c USING (bin)
+"""

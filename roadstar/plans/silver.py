@@ -106,15 +106,34 @@ def silver_records(silver: DataFrame) -> DataFrame:
                          F.col("source_row_number").alias("record_no"), *data)
 
 
-def _silver_of(table: str) -> Callable[[SparkSession, str], DataFrame]:
+def _silver_of(table: str, name: str) -> Callable[[SparkSession, str], DataFrame]:
     def query(spark: SparkSession, root: str) -> DataFrame:
         return silver_frame(read_table(spark, root, table), DOMAIN_COLUMNS[table])
-    query.__name__ = f"silver_{DOMAIN_PREFIX[table].split('_')[0].lower()}"
+    query.__name__ = query.__qualname__ = name
     query.__doc__ = f"Silver rows of every {DOMAIN_PREFIX[table]} record: text, lineage and source position."
     return query
 
 
-silver_accidents = _silver_of(ACCIDENTS)
-silver_localities = _silver_of(LOCALITIES)
-silver_victims = _silver_of(VICTIMS)
-silver_vehicles = _silver_of(VEHICLES)
+silver_accidents = _silver_of(ACCIDENTS, "silver_accidents")
+silver_localities = _silver_of(LOCALITIES, "silver_localities")
+silver_victims = _silver_of(VICTIMS, "silver_victims")
+silver_vehicles = _silver_of(VEHICLES, "silver_vehicles")
+
+
+def _silver_sql(table: str) -> str:
+    from roadstar.plans import sqlparts as q
+
+    fn = "regexp_extract(file_path, '[^/]*$')"
+    stem = f"regexp_replace({fn}, '\\.[^.]*$', '')"
+    return (f"SELECT file_path AS source_relative_path, record_no AS source_row_number, {fn} AS source_file_name, "
+            f"CASE WHEN contains(file_path, '/') THEN regexp_extract(file_path, '([^/]*)/[^/]*$', 1) ELSE '' END "
+            f"AS source_parent_folder, "
+            f"CASE WHEN contains({stem}, '_') THEN regexp_extract({stem}, '^(.*)_[^_]*$', 1) ELSE '' END AS domain_name, "
+            f"regexp_extract({stem}, '[^_]*$') AS reference_date, "
+            + ", ".join(f"{q.nn(c)} AS {c}" for c in DOMAIN_COLUMNS[table]) + f" FROM {table}")
+
+
+SILVER_ACCIDENTS_SQL = _silver_sql(ACCIDENTS)
+SILVER_LOCALITIES_SQL = _silver_sql(LOCALITIES)
+SILVER_VICTIMS_SQL = _silver_sql(VICTIMS)
+SILVER_VEHICLES_SQL = _silver_sql(VEHICLES)
