@@ -51,8 +51,9 @@ class GoldStore:
     def tables(self) -> dict[str, list[str]]:
         return self.current()[1]
 
-    def read(self, table: str) -> DataFrame:
-        paths = self.tables().get(table)
+    def read(self, table: str, tables: dict[str, list[str]] | None = None) -> DataFrame:
+        """A published table; ``tables`` (from ``current``) saves reading the log again."""
+        paths = (self.tables() if tables is None else tables).get(table)
         if not paths:
             raise KeyError(f"gold table {table} is not published")
         return self.spark.read.parquet(*paths)
@@ -138,7 +139,7 @@ def reload_facts(store: GoldStore, star_records: Star) -> DataFrame:
     _, published = store.current()
     dims = {}
     for t in DIMENSIONS:
-        df = store.read(t)
+        df = store.read(t, published)
         dims[t] = Dimension(df, df.count())
     star = Star(star_records.accidents, star_records.localities, star_records.victims, star_records.vehicles,
                 dimensions=dims)
@@ -158,13 +159,16 @@ def append_facts(store: GoldStore, new_records: Star, first_seen: DataFrame | No
     rows_before, rows_appended, first_new_key, last_new_key``.
     """
     _, published = store.current()
-    dims = {t: Dimension(store.read(t), store.read(t).count()) for t in DIMENSIONS}
+    dims = {}
+    for t in DIMENSIONS:
+        df = store.read(t, published)
+        dims[t] = Dimension(df, df.count())
     star = Star(new_records.accidents, new_records.localities, new_records.victims, new_records.vehicles,
                 dimensions=dims, first_seen=first_seen)
     version, base = store.new_version()
     before = {}
     for t in FACTS:
-        b = store.read(t).agg(F.count(F.lit(1)).alias("n"), F.max(PRIMARY_KEYS[t]).alias("m")).first()
+        b = store.read(t, published).agg(F.count(F.lit(1)).alias("n"), F.max(PRIMARY_KEYS[t]).alias("m")).first()
         before[t] = (int(b["n"]), int(b["m"] or 0) + 1)
     staged, report = {}, []
     for t, df in _gated_facts(star, {t: start for t, (_, start) in before.items()}).items():
@@ -207,19 +211,20 @@ def create_tables(store: GoldStore) -> bool:
 
 def table_row_counts(store: GoldStore) -> DataFrame:
     """``table_name, total_rows`` of each published gold table."""
-    out = None
+    out, published = None, store.tables()
     for t in DIMENSIONS + FACTS:
-        part = store.read(t).agg(F.count(F.lit(1)).alias("total_rows")).select(F.lit(t).alias("table_name"), "total_rows")
+        part = store.read(t, published).agg(F.count(F.lit(1)).alias("total_rows")).select(
+            F.lit(t).alias("table_name"), "total_rows")
         out = part if out is None else out.unionByName(part)
     return out
 
 
 def table_preview(store: GoldStore, rows: int = 5) -> DataFrame:
     """The ``rows`` smallest primary keys of each published gold table (a checkable preview)."""
-    out = None
+    out, published = None, store.tables()
     for t in DIMENSIONS + FACTS:
         key = PRIMARY_KEYS[t]
-        part = store.read(t).select(F.col(key).cast("bigint").alias("pk")).orderBy("pk").limit(rows).select(
+        part = store.read(t, published).select(F.col(key).cast("bigint").alias("pk")).orderBy("pk").limit(rows).select(
             F.lit(t).alias("table_name"), "pk")
         out = part if out is None else out.unionByName(part)
     return out
