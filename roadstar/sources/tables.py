@@ -22,6 +22,7 @@ LOCALITIES = "locality_rows"
 VICTIMS = "victim_rows"
 VEHICLES = "vehicle_rows"
 LANDING_FILES = "landing_files"
+RECORD_TABLES = (ACCIDENTS, LOCALITIES, VICTIMS, VEHICLES)
 
 # Profiled datasets: report name and record table.
 DATASETS: dict[str, str] = {
@@ -36,9 +37,24 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has task slots.
+
+    A small table stored as one row group is read by a single task, and
+    every step before the first shuffle would run in it. Such scans are
+    redistributed round-robin over the default parallelism; scans of large
+    tables, which already split into many tasks, are returned unchanged.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one stored table under ``root``."""
-    return spark.read.parquet(table_path(root, name))
+    """Read one stored table under ``root``; record tables are spread over the task slots."""
+    df = spark.read.parquet(table_path(root, name))
+    return spread(df) if name in RECORD_TABLES else df
 
 
 def data_columns(df: DataFrame) -> list[str]:
