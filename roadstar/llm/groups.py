@@ -13,7 +13,7 @@ def cells(rows: DataFrame, key: list[str], members: list[str], cell_rows: int) -
     two blocks meet in a cell of their own, so that a hot key is spread over many tasks and no pair
     is lost. Keys with a single row are dropped: they have no pairs.
 
-    Returns ``low`` and ``high`` (the two blocks of the cell; equal for pairs within a block) and
+    Returns the key, ``low`` and ``high`` (the two blocks of the cell; equal for pairs within a block) and
     ``rows``, an array of structs of ``block`` and the members. A row whose key is null has no partner.
     """
     counted = (rows.dropna(subset=key).withColumn("_rows", F.count(F.lit(1)).over(Window.partitionBy(*key)))
@@ -23,4 +23,4 @@ def cells(rows: DataFrame, key: list[str], members: list[str], cell_rows: int) -
                         lambda other: F.struct(F.least("block", other).alias("low"), F.greatest("block", other).alias("high")))
     return (counted.withColumn("_cell", F.explode(meets)).groupBy(*key, "_cell")
             .agg(F.collect_list(F.struct("block", *members)).alias("rows"))
-            .where(F.size("rows") > 1).select("_cell.low", "_cell.high", "rows"))
+            .where(F.size("rows") > 1).select(*key, "_cell.low", "_cell.high", "rows"))
