@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,7 @@ BLOCK_TOKENS = 2_000_000
 # Byte lengths of the four numbers that a control byte describes.
 LENGTHS = np.array([[(control >> 2 * i & 3) + 1 for i in range(4)] for control in range(256)], np.uint8)
 WORDS_AT_ONCE = 1000
+MARKS = ".,;:!?|"
 INDEX = "part int, block int, path string, offset long, length long, tokens long"
 
 
@@ -80,7 +82,7 @@ def read_block(block: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 class TokenIds(WordTable):
     """The token ids of words, for tokenizers that drop white space and mark the end of each part of a word.
 
-    Such a tokenizer splits a word of letters into one part, and into two with a punctuation mark after
+    Such a tokenizer splits a word of letters into one part, and into two with punctuation marks after
     it. Many of these words are encoded at once and told apart by the parts' ends; others go one by one.
     """
 
@@ -96,7 +98,7 @@ class TokenIds(WordTable):
         if not self.index:
             self.ids = np.empty(0, np.uint32)
         encode = lambda text: np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-        parts = np.array([1 if word.isalpha() else 2 if word[-1] in ".,;:!?" and word[:-1].isalpha() else 0 for word in words], np.int64)
+        parts = np.array([0 if not (bare := word.rstrip(MARKS)).isalpha() else 1 if bare == word else 2 for word in words], np.int64)
         easy, hard = np.flatnonzero(parts), np.flatnonzero(parts == 0).tolist()
         lengths, begins, found, known = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64), [self.ids], len(self.ids)
         for at in range(0, len(easy), WORDS_AT_ONCE):
@@ -132,9 +134,15 @@ class TokenIds(WordTable):
         return ids, np.diff(last, prepend=-1)
 
 
+@lru_cache(maxsize=1)
+def token_ids(path: str) -> TokenIds:
+    """One table for all tasks of a Python worker, as many words come again."""
+    return TokenIds(path)
+
+
 def _write(folder: str, tokenizer: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, path, out, waiting, blocks = TokenIds(tokenizer), "", None, [], 0
+        known, path, out, waiting, blocks = token_ids(tokenizer), "", None, [], 0
 
         def flush() -> pa.RecordBatch:
             nonlocal waiting, blocks

@@ -25,7 +25,7 @@ from roadstar.llm.words import WordTable
 
 THRESHOLD = 0.3
 # The model is fitted on at most so many labelled documents of each class, none longer than MAX_SAMPLE_CHARS.
-SAMPLE_PER_CLASS = 3000
+SAMPLE_PER_CLASS = 2000
 MAX_SAMPLE_CHARS = 20_000
 # A word feature marks a toxic word if at least this share of its documents, classes weighed alike, is toxic.
 MIN_TOXIC_SHARE = 0.97
@@ -74,6 +74,7 @@ def marginals(odds: np.ndarray, starts: np.ndarray, change: np.ndarray, steps: i
     grow = np.exp(np.clip(np.pad(odds.astype(np.float64), (0, lanes * steps - n)), -30, 30)).reshape(lanes, steps).T
     first = np.zeros(lanes * steps, bool)
     first[starts[starts < n]] = True
+    first[n:] = True
     last = np.roll(first, -1)
     last[-1] = True
     first, last = first.reshape(lanes, steps).T, last.reshape(lanes, steps).T
