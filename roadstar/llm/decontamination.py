@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from roadstar.llm.shared import slices, stored, table, without
 from roadstar.llm.toxicity import split_words
-from roadstar.llm.words import WordTable
+from roadstar.llm.words import WordTable, kept_table
 
 WINDOW = 8
 SHORTEST = 4
@@ -76,7 +76,7 @@ def _windows(hashes: np.ndarray, length: int) -> np.ndarray:
 def _find(lengths: list[int] | None, marks: np.ndarray | None):
     """Windows of each text: of all ``lengths`` where ``marks`` lets them through, or, without these, of the length that fits the text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordTable(describe)
+        known = kept_table("templates", lambda: WordTable(describe))
         for batch in slices(batches):
             ids, texts = batch.column(0), batch.column(1)
             words, kind, hashes, owner = _templates(known, texts)

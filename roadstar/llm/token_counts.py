@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadstar.llm.shared import slices, table
-from roadstar.llm.words import WordTable
+from roadstar.llm.words import WordTable, kept_table
 
 LIMIT = 512
 # The split pattern of byte-level tokenizers that names no other.
@@ -118,7 +118,7 @@ class TokenCounts(WordTable):
 
 def _count_tokens(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = TokenCounts(path)
+        known = kept_table(("token counts", path), lambda: TokenCounts(path))
         for batch in slices(batches):
             texts = batch.column(1).cast(pa.large_string())
             yield pa.record_batch([batch.column(0), pc.binary_length(texts).cast(pa.int64()), pa.array(known.of_texts(texts))], ["doc_id", "n_bytes", "n_tokens"])

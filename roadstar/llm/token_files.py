@@ -14,7 +14,6 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,7 @@ from tokenizers import Tokenizer
 from roadstar.llm.files import make_folder, new_file, open_file
 from roadstar.llm.shared import shared_folder, slices, stored, table
 from roadstar.llm.toxicity import split_words
-from roadstar.llm.words import WordTable
+from roadstar.llm.words import WordTable, kept_table
 
 END_ID = 2
 BLOCK_TOKENS = 2_000_000
@@ -134,15 +133,9 @@ class TokenIds(WordTable):
         return ids, np.diff(last, prepend=-1)
 
 
-@lru_cache(maxsize=1)
-def token_ids(path: str) -> TokenIds:
-    """One table for all tasks of a Python worker, as many words come again."""
-    return TokenIds(path)
-
-
 def _write(folder: str, tokenizer: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, path, out, waiting, blocks = token_ids(tokenizer), "", None, [], 0
+        known, path, out, waiting, blocks = kept_table(("token ids", tokenizer), lambda: TokenIds(tokenizer)), "", None, [], 0
 
         def flush() -> pa.RecordBatch:
             nonlocal waiting, blocks

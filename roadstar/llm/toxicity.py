@@ -21,17 +21,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadstar.llm.shared import slices, table
-from roadstar.llm.words import WordTable
+from roadstar.llm.words import WordTable, kept_table
 
 THRESHOLD = 0.3
 # The model is fitted on at most so many labelled documents of each class, none longer than MAX_SAMPLE_CHARS.
-SAMPLE_PER_CLASS = 2000
-MAX_SAMPLE_CHARS = 20_000
+SAMPLE_PER_CLASS = 1500
+MAX_SAMPLE_CHARS = 10_000
 # A word feature marks a toxic word if at least this share of its documents, classes weighed alike, is toxic.
 MIN_TOXIC_SHARE = 0.97
 MAX_CHANCE_CUES = 0.05
 MIN_DOCUMENTS = 6
-SAMPLE_SEGMENTS = 15_000
+SAMPLE_SEGMENTS = 8_000
 SEGMENT = 32
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 TRIMMED = ".,;:!?\"'()[]{}*_-|"
@@ -273,7 +273,7 @@ SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score"
 
 def _tag(model: ToxicityModel, column: str, keep_below: float | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordTable(model.emissions)
+        known = kept_table(("toxicity", model.bias, model.document), lambda: WordTable(model.emissions))
         for batch in slices(batches):
             texts = batch.column(column)
             words, lengths = split_words(texts)

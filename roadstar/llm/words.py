@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable
+from collections.abc import Callable, Hashable
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ class WordTable:
     ``limit`` words are known, the table starts anew, which bounds its memory and changes no result.
     """
 
-    def __init__(self, describe: Callable[[list[str]], np.ndarray], limit: int = 600_000):
+    def __init__(self, describe: Callable[[list[str]], np.ndarray], limit: int = 400_000):
         self.describe, self.limit = describe, limit
         self.index: dict[str, int] = {}
         self.rows: np.ndarray | None = None
@@ -36,3 +36,17 @@ class WordTable:
             self.index.update(zip(new, numbers.tolist()))
             self.rows = made if self.rows is None else np.concatenate((self.rows, made))
         return self.rows[at][encoded.indices.to_numpy(zero_copy_only=False)]
+
+
+_kept: dict[Hashable, WordTable] = {}
+
+
+def kept_table(key: Hashable, make: Callable[[], WordTable]) -> WordTable:
+    """The table of ``key`` that an earlier task of this Python worker has left, or a new one.
+
+    A worker keeps one table: a stage that needs another frees the memory of the last.
+    """
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make()
+    return _kept[key]
