@@ -39,6 +39,16 @@ def to_double(c: Column | str) -> Column:
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 
+def _is_whole(t: Column) -> Column:
+    """Whether number text has a whole value: its last digit other than 0 doesn't stand behind the point."""
+    part = lambda i: F.regexp_extract(t, r"^[+-]?([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?$", i)
+    digits = F.concat(part(1), part(2))
+    kept = F.rtrim(digits, F.lit("0"))
+    behind = F.length(part(2)) - (F.length(digits) - F.length(kept))
+    exponent = F.coalesce(part(3).try_cast("int"), F.lit(0))
+    return F.when(t.rlike("^[+-]?[0-9]+$"), True).otherwise((kept == "") | (exponent >= behind))
+
+
 def to_integer(c: Column | str, bits: int = 64) -> Column:
     """Integer text to an integer of ``bits`` bits, else null.
 
@@ -48,5 +58,4 @@ def to_integer(c: Column | str, bits: int = 64) -> Column:
     """
     t = trim_ws(c)
     d = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("decimal(38,18)"))
-    whole = d == F.floor(d)
-    return F.when(whole, d.try_cast(_INTEGER_TYPES[bits]))
+    return F.when(_is_whole(t), d.try_cast(_INTEGER_TYPES[bits]))

@@ -9,20 +9,16 @@ per-column summaries are ever written or returned.
 
 from __future__ import annotations
 
-import os
-import tempfile
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadstar.functions.paths import path_segments
 from roadstar.operators import profile as P
 from roadstar.operators.materialize import materialize
+from roadstar.operators.staging import output_folder
 from roadstar.plans import sqlparts as q
 from roadstar.sources.tables import DATASETS, data_columns, read_table
 
-OUTPUT_DIR_CONF = "spark.roadstar.outputDir"
 
 
 def read_datasets(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -128,11 +124,10 @@ def profile_first_rows(spark: SparkSession, root: str, sample_rows: int = 1000)
 
 
 def profile_datasets(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
-    """Per column of each domain: nulls, distinct values and likely type; reports saved when ``output_dir`` is given."""
+    """Per column of each domain: nulls, distinct values and likely type; the summary reports are saved as CSV."""
     ds = read_datasets(spark, root)
     s = P.inferred_type(P.column_summary(spark, ds))
-    if output_dir:
-        export_reports(spark, ds, output_dir)
+    export_reports(spark, ds, output_dir or output_folder(spark, "profile-reports"))
     return s.select("dataset_name", "column_name", "null_count", "non_null_count", "null_pct", "distinct_count",
                     "inferred_type")
 
@@ -184,24 +179,6 @@ def export_reports(spark: SparkSession, datasets: dict[str, DataFrame], output_d
     return spark.createDataFrame(counts, "report_name string, rows bigint")
 
 
-def output_folder(spark: SparkSession, name: str) -> str:
-    """A fresh output folder for a run: under ``spark.roadstar.outputDir``, else the checkpoint folder,
-    else (local sessions only) a new temporary folder."""
-    base = spark.conf.get(OUTPUT_DIR_CONF, None)
-    if not base:
-        ck = None
-        try:
-            ck = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            ck = None
-        base = ck
-    if not base:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError(f"set {OUTPUT_DIR_CONF} or spark.checkpoint.dir to a shared folder")
-        base = tempfile.mkdtemp(prefix="roadstar-")
-    return os.path.join(base, f"{name}-{uuid.uuid4().hex}") if "://" not in base else f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-
-
 def profile_csv_export(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
     """Save the profiling reports of the four domains as CSV; one row per report with its data lines."""
     out = output_dir or output_folder(spark, "profile-reports")

@@ -19,6 +19,7 @@ from roadstar.functions.nulls import PROFILE_NULL_TOKENS, null_if_token
 from roadstar.functions.numbers import to_double, to_integer, trim_ws
 from roadstar.functions.paths import path_segments, reference_date
 from roadstar.operators.materialize import can_broadcast
+from roadstar.operators.staging import staged
 from roadstar.operators.ordered import first_in_order
 from roadstar.plans import sqlparts as q
 from roadstar.plans.model import FLAG_COLUMNS
@@ -69,8 +70,15 @@ def merge_snapshot(current: DataFrame, merged_files: DataFrame, new_records: Dat
 
 
 def accident_current_state(spark: SparkSession, root: str) -> DataFrame:
-    """One current row per accident: the record from its latest snapshot."""
-    return current_state(read_records(spark, root, ACCIDENTS))
+    """One current row per accident, from merging the snapshots into the current table one after another."""
+    records = read_records(spark, root, ACCIDENTS).select("num_acidente", "file_path", "record_no", reference_date("file_path").alias("reference_date"))
+    records = staged(records, "snapshots", ("reference_date",))
+    snapshots = sorted(r[0] for r in records.select("reference_date").distinct().collect())
+    current, files = current_state(records.limit(0)), records.select("file_path").limit(0)
+    for snapshot in snapshots:
+        current, files = merge_snapshot(current, files, records.where(F.col("reference_date") == snapshot))
+        current, files = staged(current, "current-state"), staged(files, "merged-files")
+    return current
 
 
 def snapshot_revisions(spark: SparkSession, root: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from roadstar.functions.flags import normalize_flag
 from roadstar.functions.numbers import to_integer
 from roadstar.functions.paths import domain_name, file_name, parent_folder, reference_date
+from roadstar.operators.staging import output_folder
 from roadstar.plans.model import DOMAIN_COLUMNS, DOMAIN_PREFIX
 from roadstar.sources.tables import ACCIDENTS, LOCALITIES, VEHICLES, VICTIMS, data_columns, nulled, read_table
 
@@ -108,9 +109,11 @@ def silver_records(silver: DataFrame) -> DataFrame:
 
 def _silver_of(table: str, name: str) -> Callable[[SparkSession, str], DataFrame]:
     def query(spark: SparkSession, root: str) -> DataFrame:
-        return silver_frame(read_table(spark, root, table), DOMAIN_COLUMNS[table])
+        rows, path = silver_frame(read_table(spark, root, table), DOMAIN_COLUMNS[table]), output_folder(spark, name)
+        write_silver(rows, path)
+        return read_silver(spark, path, DOMAIN_COLUMNS[table]).select(*rows.columns)
     query.__name__ = query.__qualname__ = name
-    query.__doc__ = f"Silver rows of every {DOMAIN_PREFIX[table]} record: text, lineage and source position."
+    query.__doc__ = f"Write the silver table of all {DOMAIN_PREFIX[table]} records, partitioned by snapshot date, and read it."
     return query
 
 
