@@ -9,10 +9,10 @@ bound of its posterior rate is above a limit.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadstar.llm.shared import table
+from roadstar.llm.shared import stored, table
 
 # Host and path of a rule, and what it says of the pages below them.
 RULES = (
@@ -48,22 +48,22 @@ def domain_parts(host: Column) -> tuple[Column, Column]:
 def reputations(hosts: DataFrame) -> DataFrame:
     """Posterior ``rate`` and ``spread`` of each host from ``host``, ``domain``, ``suffix``, ``bad`` and ``labelled``.
 
-    Without any label all rates are one half, with the widest spread.
+    Without any label all rates are one half, with the widest spread. What holds for all hosts, a few sums
+    for each level, comes to the driver, so that no task has to see every host.
     """
-    everything = Window.partitionBy()
-    rows = hosts.withColumn("prior", (F.sum("bad").over(everything) + 0.5) / (F.sum("labelled").over(everything) + 1))
+    known = hosts.agg(F.sum("bad").alias("bad"), F.sum("labelled").alias("labelled")).first()
+    rows = hosts.withColumn("prior", F.lit(((known["bad"] or 0) + 0.5) / ((known["labelled"] or 0) + 1)))
     for depth, level in enumerate(LEVELS):
         names = LEVELS[:depth + 1]
-        counts = rows.groupBy(*names, "prior").agg(F.sum("bad").alias("b"), F.sum("labelled").alias("n"))
-        mean = F.col("prior")
+        counts = stored(rows.groupBy(*names, "prior").agg(F.sum("bad").alias("b"), F.sum("labelled").alias("n")), f"{level}-outcomes")
+        mean, n = F.col("prior"), F.col("n")
         # Pearson's statistic over its expectation shows how much more rates differ than chance allows.
-        excess = F.sum(F.when(F.col("n") > 0, F.pow(F.col("b") - F.col("n") * mean, 2) / (mean * (1 - mean)) - F.col("n"))).over(everything)
-        weight = F.sum(F.col("n") * (F.col("n") - 1)).over(everything)
-        alike = F.when(weight > 0, F.greatest(F.least(excess / weight, F.lit(0.5)), F.lit(0.002))).otherwise(0.5)
+        excess = F.sum(F.when(n > 0, F.pow(F.col("b") - n * mean, 2) / (mean * (1 - mean)) - n))
+        seen = counts.agg(excess.alias("excess"), F.sum(n * (n - 1)).alias("weight")).first()
+        alike = max(min(seen["excess"] / seen["weight"], 0.5), 0.002) if seen["weight"] else 0.5
         strength = (1 - alike) / alike
-        total = F.col("n") + strength
-        rate = (F.col("b") + strength * mean) / total
-        counts = counts.select(*names, rate.alias("rate"), F.sqrt(rate * (1 - rate) / (total + 1)).alias("spread"))
+        rate = (F.col("b") + strength * mean) / (n + strength)
+        counts = counts.select(*names, rate.alias("rate"), F.sqrt(rate * (1 - rate) / (n + strength + 1)).alias("spread"))
         if level == "host":
             return counts.select("host", "rate", "spread")
         rows = rows.drop("prior").join(counts.select(*names, F.col("rate").alias("prior")), list(names))
@@ -91,6 +91,7 @@ def judge_pages(pages: DataFrame, outcomes: DataFrame, rules: DataFrame, block_r
     known = outcomes.dropna(subset=["page_id", "bad"]).groupBy("page_id").agg(F.max(F.col("bad").cast("int")).alias("_bad"))
     hosts = (parsed.join(known, "page_id", "left").groupBy("host").agg(F.coalesce(F.sum("_bad"), F.lit(0)).alias("bad"), F.count("_bad").alias("labelled"))
              .withColumns({"domain": domain, "suffix": suffix}))
+    hosts = stored(hosts, "hosts")
     judged = reputations(hosts).withColumn("bound", F.greatest(F.col("rate") - z * F.col("spread"), F.lit(0.0)))
     judged = judged.join(host_rules(hosts, rules), "host", "left")
     rows = parsed.join(judged, "host")

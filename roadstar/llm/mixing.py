@@ -6,13 +6,13 @@ is added, and a document is taken once for each whole number that its part of th
 Neighbours are of similar size, so that what one lacks the next makes up.
 
 The order needs no task that holds a source: documents are counted in groups of bounded size
-(source, class of size, block of ids), the counts are summed along the groups, and documents are
+(source, class of size, block by a hash), the counts are summed along the groups, and documents are
 numbered within their group alone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadstar.llm.shared import stored, table
@@ -22,7 +22,8 @@ WEIGHTS = (1, 2, 3)
 MOST_COPIES = 3
 # One offset for the whole mix, so that reruns agree; a multiple of a power of two keeps sums exact.
 OFFSET = 0.6180419921875
-ID_BLOCK = 1024
+# There are as many blocks as it takes for each to hold about this many documents of all sources.
+BLOCK_DOCS = 65_536
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_copies: int = MOST_COPIES) -> DataFrame:
@@ -45,24 +46,30 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_co
         "source", "source_size", F.least(most_copies * F.col("source_size").cast("double"), F.col("_level") * F.col("weight")).alias("target"))
 
 
-def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_copies: int = MOST_COPIES, offset: float = OFFSET) -> DataFrame:
+def source_key(source: Column) -> Column:
+    """The source as text that is never null, so that plain equality joins sources without a name too."""
+    return F.coalesce(F.concat(F.lit("="), source), F.lit(""))
+
+
+def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_copies: int = MOST_COPIES, offset: float = OFFSET,
+                block_docs: int = BLOCK_DOCS) -> DataFrame:
     """``doc_id``, ``size`` (words), ``source_size``, ``target`` and ``copies`` of every row of ``docs``.
 
     Null and empty texts have size 0 and are never taken more often than others; a null source is a
     source of its own. Rows that repeat a ``doc_id`` count as documents of their own.
     """
-    sized = stored(docs.select("doc_id", F.col("source").cast("string").alias("source"),
+    sized = stored(docs.select("doc_id", source_key(F.col("source").cast("string")).alias("key"),
                                F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "sizes")
-    placed = sized.select("*", F.floor(4 * F.log2(F.col("size") + 1)).alias("class"),
-                          F.floor(F.coalesce("doc_id", F.lit(0)) / ID_BLOCK).alias("block"))
-    groups = stored(placed.groupBy("source", "class", "block").agg(F.count(F.lit(1)).alias("docs"), F.sum("size").alias("words")), "size-groups")
-    targets = source_targets(groups.groupBy("source").agg(F.sum("words").alias("source_size")), weights, most_copies)
-    along = Window.partitionBy("source").orderBy("class", "block").rowsBetween(Window.unboundedPreceding, -1)
-    before = groups.select("source", "class", "block", F.coalesce(F.sum("docs").over(along), F.lit(0)).alias("before"))
-    rows = placed.withColumn("number", F.row_number().over(Window.partitionBy("source", "class", "block").orderBy("size", "doc_id")))
-    before, targets = before.alias("b"), targets.alias("t")
-    rows = rows.alias("r").join(before, [F.col(f"r.{n}").eqNullSafe(F.col(f"b.{n}")) for n in ("source", "class", "block")])
-    rows = rows.join(targets, F.col("r.source").eqNullSafe(F.col("t.source")))
+    blocks = sized.count() // block_docs + 1
+    placed = sized.select("*", F.floor(4 * F.log2(F.col("size") + 1)).alias("class"), F.pmod(F.xxhash64("doc_id", "size"), F.lit(blocks)).alias("block"))
+    group = ["key", "class", "block"]
+    groups = stored(placed.groupBy(*group).agg(F.count(F.lit(1)).alias("docs"), F.sum("size").alias("words")), "size-groups")
+    sizes = groups.groupBy("key").agg(F.sum("words").alias("source_size")).select(F.when(F.col("key") != "", F.expr("substring(key, 2)")).alias("source"), "source_size")
+    targets = source_targets(sizes, weights, most_copies).select(source_key(F.col("source")).alias("key"), "source_size", "target")
+    along = Window.partitionBy("key").orderBy("class", "block").rowsBetween(Window.unboundedPreceding, -1)
+    # Sources meet their targets here, where a source has few rows, and not among the documents.
+    before = groups.select(*group, F.coalesce(F.sum("docs").over(along), F.lit(0)).alias("before")).join(targets, "key")
+    rows = placed.withColumn("number", F.row_number().over(Window.partitionBy(*group).orderBy("size", "doc_id"))).join(before, group)
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     number = F.col("before") + F.col("number")
     copies = F.floor(number * expected + offset) - F.floor((number - 1) * expected + offset)

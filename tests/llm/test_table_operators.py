@@ -26,11 +26,12 @@ def test_targets_share_by_weight_below_their_caps(spark):
     assert got == pytest.approx(target | share)
 
 
-def test_mix_takes_what_targets_ask(spark):
+@pytest.mark.parametrize("block_docs", [100, 65_536])
+def test_mix_takes_what_targets_ask(spark, block_docs):
     rows = [(i, "w " * (i % 13), f"s{i % 3}" if i % 4 else None, "clash") for i in range(3000)] + [(None, None, "s1", ""), (5, "again", "s1", "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, size string")
-    got = mixing.mix_sources(docs).collect()
-    assert len(got) == len(rows) and sorted(map(str, got)) == sorted(map(str, mixing.mix_sources(docs).collect()))
+    got = mixing.mix_sources(docs, block_docs=block_docs).collect()
+    assert len(got) == len(rows) and sorted(map(str, got)) == sorted(map(str, mixing.mix_sources(docs, block_docs=block_docs).collect()))
     taken = {}
     for r in got:
         assert 0 <= r.copies <= 3
