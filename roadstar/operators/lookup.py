@@ -54,3 +54,16 @@ def lookup(
     outs = set(take.values())
     kept = [left[c] for c in df.columns if c not in outs]
     return joined.select(*kept, *[renamed[f"__lk_{c}"].alias(o) for c, o in take.items()])
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, on: tuple[str, str], how: str = "left", parts: int = 16) -> DataFrame:
+    """Join ``right``, which has one row per key, to ``left``; null equals null.
+
+    Rows of ``left`` without a key may be many. They are dealt over ``parts`` tasks by a hash of their
+    columns, and the one row of ``right`` that they look for is repeated for each.
+    """
+    key, other = on
+    dealt = F.when(F.col(key).isNull(), F.pmod(F.xxhash64(*map(F.col, left.columns)), F.lit(parts))).otherwise(0).cast("int")
+    places = F.when(F.col(other).isNull(), F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array(F.lit(0)))
+    left, right = left.withColumn("__part", dealt), right.withColumn("__place", F.explode(places))
+    return left.join(right, left[key].eqNullSafe(right[other]) & (left["__part"] == right["__place"]), how).drop("__part", "__place")

@@ -5,7 +5,8 @@ there, and only then appends one record to the publication log naming the
 files of each table. Readers take the latest record, so a failed or
 half-written run never changes what is published, and a published table is
 never rewritten in place: a reload points the facts at new files and keeps
-the dimensions' files; an append adds files to a fact.
+the dimensions' files; an append adds files to a fact. The log also keeps each
+table's row count and largest key, so an append needn't read stored facts.
 """
 
 from __future__ import annotations
@@ -13,14 +14,15 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadstar.operators.quality import assert_no_null_keys, null_key_counts, primary_key_report
-from roadstar.plans.model import DIMENSIONS, FACTS, FOREIGN_KEYS, GOLD_SCHEMAS, PRIMARY_KEYS
-from roadstar.plans.star import Dimension, Star, counts_with_null_keys, number_fact
+from roadstar.functions.paths import path_segments
+from roadstar.operators.quality import assert_no_null_keys, primary_key_report
+from roadstar.plans.model import DIMENSIONS, FACTS, GOLD_SCHEMAS, PRIMARY_KEYS
+from roadstar.plans.star import Dimension, Star, number_fact, prepared_fact
 
-LOG_SCHEMA = "seq bigint, version string, tables map<string, array<string>>"
+LOG_SCHEMA = "seq bigint, version string, tables map<string, array<string>>, totals map<string, struct<rows: bigint, max_key: bigint>>"
 
 
 class PublishError(RuntimeError):
@@ -43,14 +45,22 @@ class GoldStore:
                 raise
             return None
 
+    def _latest(self) -> Row | None:
+        log = self._log()
+        return log.orderBy(F.col("seq").desc()).first() if log is not None else None
+
     def current(self) -> tuple[int, dict[str, list[str]]]:
         """``(seq, table -> files)`` of the latest publication; ``(0, {})`` before the first."""
-        log = self._log()
-        last = log.orderBy(F.col("seq").desc()).first() if log is not None else None
+        last = self._latest()
         if last is None:
             return 0, {}
         return int(last["seq"]), {k: list(v) for k, v in last["tables"].items()}
 
+    def totals(self) -> dict[str, Row]:
+        """``rows`` and ``max_key`` (0 without rows) of each published table, as the log has them."""
+        last = self._latest()
+        return dict(last["totals"]) if last else {}
+
     def tables(self) -> dict[str, list[str]]:
         return self.current()[1]
 
@@ -65,9 +75,10 @@ class GoldStore:
         version = uuid.uuid4().hex
         return version, f"{self.root}/versions/{version}"
 
-    def publish(self, version: str, tables: dict[str, list[str]]) -> None:
+    def publish(self, version: str, tables: dict[str, list[str]], totals: dict[str, tuple[int, int]]) -> None:
+        """Make ``tables`` the published ones; ``totals`` holds rows and largest key of each."""
         seq, _ = self.current()
-        entry = self.spark.createDataFrame([(seq + 1, version, tables)], LOG_SCHEMA)
+        entry = self.spark.createDataFrame([(seq + 1, version, tables, totals)], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").json(self.log_dir)
 
 
@@ -76,14 +87,8 @@ def _stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _validate(staged: dict[str, DataFrame], check_null_keys: bool = True) -> None:
-    """Null foreign keys in any fact, or null or repeated primary keys in any table, stop the publication.
-
-    All null-key counts run as one job, and all primary-key reports as another.
-    """
-    facts = [null_key_counts(staged[t], t, [k for k, _ in FOREIGN_KEYS[t]]) for t in FACTS if t in staged]
-    if facts and check_null_keys:
-        assert_no_null_keys(_union(facts).collect())
+def _validate(staged: dict[str, DataFrame]) -> None:
+    """Null or repeated primary keys in any table stop the publication."""
     reports = _union([primary_key_report(df, t, PRIMARY_KEYS[t]) for t, df in staged.items()]).collect()
     bad = [f"{r['table_name']}: {r['null_keys']} null and {r['duplicate_keys']} repeated keys"
            for r in reports if r["null_keys"] or r["duplicate_keys"]]
@@ -91,21 +96,29 @@ def _validate(staged: dict[str, DataFrame], check_null_keys: bool = True) -> Non
         raise PublishError("; ".join(bad))
 
 
-def _gated_facts(star: Star, starts: dict[str, int] | None = None) -> dict[str, DataFrame]:
-    """Numbered facts, after the null-key gate has passed for all three.
+def _totals(tables: dict[str, DataFrame]) -> dict[str, Row]:
+    """``rows``, ``min_key`` and ``max_key`` (0 without rows) of each table, in one job."""
+    key = {t: F.col(PRIMARY_KEYS[t]).cast("bigint") for t in tables}
+    parts = [df.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.min(key[t]), F.lit(0)).alias("min_key"),
+                    F.coalesce(F.max(key[t]), F.lit(0)).alias("max_key")).withColumn("table_name", F.lit(t)) for t, df in tables.items()]
+    return {r["table_name"]: r for r in _union(parts).collect()}
+
+
+def _logged(totals: dict[str, Row]) -> dict[str, tuple[int, int]]:
+    return {t: (r["rows"], r["max_key"]) for t, r in totals.items()}
+
+
+def _gated_facts(star: Star, starts: dict[str, int] | None = None) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """Numbered facts, after the null-key gate has passed for all three, and the counts behind their numbers.
 
     The gate's null counts come from the same pass that counts rows per
     chunk for the numbering, so no fact is written before every fact is
     known to have all its keys.
     """
-    gated, reports = {}, []
-    for t in FACTS:
-        rows = star.fact_rows(t)
-        counts, report = counts_with_null_keys(rows, t)
-        reports.extend(report)
-        gated[t] = (rows, counts)
-    assert_no_null_keys(reports)
-    return {t: number_fact(rows, t, (starts or {}).get(t, 1), counts=counts) for t, (rows, counts) in gated.items()}
+    prepared = {t: prepared_fact(star, t) for t in FACTS}
+    assert_no_null_keys([line for _, _, report in prepared.values() for line in report])
+    return ({t: number_fact(rows, t, (starts or {}).get(t, 1), counts=counts) for t, (rows, counts, _) in prepared.items()},
+            {t: counts for t, (_, counts, _) in prepared.items()})
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -115,23 +128,42 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
+def _stored_dimensions(store: GoldStore) -> dict[str, Dimension]:
+    (_, published), totals = store.current(), store.totals()
+    return {t: Dimension(store.read(t, published), totals[t]["rows"]) for t in DIMENSIONS}
+
+
+def _rebuild(store: GoldStore, star: Star) -> tuple[dict[str, Row], dict[str, DataFrame]]:
+    version, base = store.new_version()
+    staged = {t: _stage(star.dimension_plan(t), f"{base}/{t}") for t in DIMENSIONS}
+    dims = {t: Dimension(staged[t], r["rows"]) for t, r in _totals(staged).items()}
+    facts, counts = _gated_facts(Star(star.accidents, star.localities, star.victims, star.vehicles, dimensions=dims))
+    staged |= {t: _stage(df, f"{base}/{t}") for t, df in facts.items()}
+    _validate(staged)
+    totals = _totals(staged)
+    store.publish(version, {t: [f"{base}/{t}"] for t in staged}, _logged(totals))
+    return totals, counts
+
+
 def rebuild_all(store: GoldStore, star: Star) -> DataFrame:
     """Build the five dimensions, then the three facts; stage, validate, and publish all eight together.
 
     Returns ``table_name, rows, max_key`` of the published tables.
     """
-    version, base = store.new_version()
-    staged: dict[str, DataFrame] = {}
-    dims: dict[str, Dimension] = {}
-    for t in DIMENSIONS:
-        staged[t] = _stage(star.dimension_plan(t), f"{base}/{t}")
-        dims[t] = Dimension(staged[t], staged[t].count())
-    built = Star(star.accidents, star.localities, star.victims, star.vehicles, dimensions=dims)
-    for t, df in _gated_facts(built).items():
-        staged[t] = _stage(df, f"{base}/{t}")
-    _validate(staged, check_null_keys=False)
-    store.publish(version, {t: [f"{base}/{t}"] for t in staged})
-    return _summary(staged)
+    totals, _ = _rebuild(store, star)
+    return store.spark.createDataFrame([(t, r["rows"], r["max_key"]) for t, r in totals.items()], "table_name string, rows bigint, max_key bigint")
+
+
+def rebuild_by_file(store: GoldStore, star: Star) -> DataFrame:
+    """Rebuild and publish as ``rebuild_all`` does, and tell which fact keys the records of each file got.
+
+    Returns ``table_name, file_path, fact_rows, first_key, last_key``. Keys follow the order of files, so
+    the counts that numbered the facts give them without another look at the facts.
+    """
+    _, counts = _rebuild(store, star)
+    files = _union([c.groupBy("file_path").agg(F.sum("__n").alias("fact_rows")).withColumn("table_name", F.lit(t)) for t, c in counts.items()])
+    last = F.sum("fact_rows").over(Window.partitionBy("table_name").orderBy(path_segments("file_path")))
+    return files.select("table_name", "file_path", "fact_rows", (last - F.col("fact_rows") + 1).alias("first_key"), last.alias("last_key"))
 
 
 def reload_facts(store: GoldStore, star_records: Star) -> DataFrame:
@@ -139,18 +171,14 @@ def reload_facts(store: GoldStore, star_records: Star) -> DataFrame:
 
     Returns ``table_name, rows`` of the new facts.
     """
-    _, published = store.current()
-    dims = {}
-    for t in DIMENSIONS:
-        df = store.read(t, published)
-        dims[t] = Dimension(df, df.count())
     star = Star(star_records.accidents, star_records.localities, star_records.victims, star_records.vehicles,
-                dimensions=dims)
+                dimensions=_stored_dimensions(store))
     version, base = store.new_version()
-    staged = {t: _stage(df, f"{base}/{t}") for t, df in _gated_facts(star).items()}
-    _validate(staged, check_null_keys=False)
-    store.publish(version, {**published, **{t: [f"{base}/{t}"] for t in FACTS}})
-    return _summary(staged).select("table_name", "rows")
+    staged = {t: _stage(df, f"{base}/{t}") for t, df in _gated_facts(star)[0].items()}
+    _validate(staged)
+    totals = _totals(staged)
+    store.publish(version, {**store.tables(), **{t: [f"{base}/{t}"] for t in FACTS}}, _logged(store.totals()) | _logged(totals))
+    return store.spark.createDataFrame([(t, r["rows"]) for t, r in totals.items()], "table_name string, rows bigint")
 
 
 def append_facts(store: GoldStore, new_records: Star, first_seen: DataFrame | None = None) -> DataFrame:
@@ -158,46 +186,28 @@ def append_facts(store: GoldStore, new_records: Star, first_seen: DataFrame | No
 
     Dimensions are the stored ones; ``first_seen`` (accident id -> first
     record) may cover all accidents known so far, so new vehicle records
-    inherit from accidents landed earlier. Returns ``table_name,
-    rows_before, rows_appended, first_new_key, last_new_key``.
+    inherit from accidents landed earlier. Stored facts aren't read: new keys
+    are unique among themselves and lie above the largest stored one. Returns
+    ``table_name, rows_before, rows_appended, first_new_key, last_new_key``.
     """
-    _, published = store.current()
-    dims = {}
-    for t in DIMENSIONS:
-        df = store.read(t, published)
-        dims[t] = Dimension(df, df.count())
+    before, published = store.totals(), store.tables()
     star = Star(new_records.accidents, new_records.localities, new_records.victims, new_records.vehicles,
-                dimensions=dims, first_seen=first_seen)
+                dimensions=_stored_dimensions(store), first_seen=first_seen)
     version, base = store.new_version()
-    before = {}
-    for t in FACTS:
-        b = store.read(t, published).agg(F.count(F.lit(1)).alias("n"), F.max(PRIMARY_KEYS[t]).alias("m")).first()
-        before[t] = (int(b["n"]), int(b["m"] or 0) + 1)
-    staged, report = {}, []
-    for t, df in _gated_facts(star, {t: start for t, (_, start) in before.items()}).items():
-        staged[t] = _stage(df, f"{base}/{t}")
-        added = staged[t].count()
-        report.append((t, before[t][0], added, before[t][1], before[t][1] + added - 1))
-    _validate(staged, check_null_keys=False)
-    merged = {t: published[t] + [f"{base}/{t}"] for t in FACTS}
-    combined = [primary_key_report(store.spark.read.parquet(*merged[t]), t, PRIMARY_KEYS[t]) for t in FACTS]
-    clashes = [r["table_name"] for r in _union(combined).collect() if r["duplicate_keys"] or r["null_keys"]]
+    facts, _ = _gated_facts(star, {t: before[t]["max_key"] + 1 for t in FACTS})
+    staged = {t: _stage(df, f"{base}/{t}") for t, df in facts.items()}
+    _validate(staged)
+    added = _totals(staged)
+    clashes = [t for t in FACTS if added[t]["rows"] and added[t]["min_key"] <= before[t]["max_key"]]
     if clashes:
         raise PublishError(f"appended keys collide with stored keys in {', '.join(clashes)}")
-    store.publish(version, {**published, **merged})
+    grown = {t: (before[t]["rows"] + r["rows"], max(before[t]["max_key"], r["max_key"])) for t, r in added.items()}
+    store.publish(version, published | {t: published[t] + [f"{base}/{t}"] for t in FACTS}, _logged(before) | grown)
+    report = [(t, before[t]["rows"], r["rows"], before[t]["max_key"] + 1, before[t]["max_key"] + r["rows"]) for t, r in added.items()]
     return store.spark.createDataFrame(
         report, "table_name string, rows_before bigint, rows_appended bigint, first_new_key bigint, last_new_key bigint")
 
 
-def _summary(staged: dict[str, DataFrame]) -> DataFrame:
-    out = None
-    for t, df in staged.items():
-        part = df.agg(F.count(F.lit(1)).alias("rows"), F.max(PRIMARY_KEYS[t]).cast("bigint").alias("max_key")).select(
-            F.lit(t).alias("table_name"), "rows", "max_key")
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
 def create_tables(store: GoldStore) -> bool:
     """Publish the eight gold tables empty, with their declared types, if nothing is published yet.
 
@@ -208,7 +218,7 @@ def create_tables(store: GoldStore) -> bool:
     version, base = store.new_version()
     for t, schema in GOLD_SCHEMAS.items():
         store.spark.createDataFrame([], schema).write.parquet(f"{base}/{t}")
-    store.publish(version, {t: [f"{base}/{t}"] for t in GOLD_SCHEMAS})
+    store.publish(version, {t: [f"{base}/{t}"] for t in GOLD_SCHEMAS}, {t: (0, 0) for t in GOLD_SCHEMAS})
     return True
 
 

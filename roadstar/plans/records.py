@@ -20,6 +20,7 @@ from roadstar.functions.numbers import to_double, to_integer, trim_ws
 from roadstar.functions.paths import path_segments, reference_date
 from roadstar.operators.materialize import can_broadcast
 from roadstar.operators.staging import staged
+from roadstar.operators.lookup import join_null_safe
 from roadstar.operators.ordered import first_in_order
 from roadstar.plans import sqlparts as q
 from roadstar.plans.model import FLAG_COLUMNS
@@ -153,7 +154,7 @@ def victims_per_accident(spark: SparkSession, root: str) -> DataFrame:
 
 def _orphans(records: DataFrame, accidents: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     ids = accidents.select(F.col("num_acidente").alias("__id")).distinct()
-    o = records.join(ids, records["num_acidente"].eqNullSafe(ids["__id"]), "left_anti")
+    o = join_null_safe(records, ids, ("num_acidente", "__id"), "left_anti")
     return o.select("file_path", "record_no", "num_acidente", *extra)
 
 

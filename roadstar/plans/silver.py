@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,13 +92,21 @@ def write_silver(df: DataFrame, path: str) -> None:
 
 
 def read_silver(spark: SparkSession, path: str, columns: tuple[str, ...]) -> DataFrame:
-    """Read a domain's silver data with an explicit schema, so partition values stay text."""
+    """Read a domain's silver data with an explicit schema, so partition values stay text.
+
+    A domain of which nothing has landed yet has no folder, and no rows.
+    """
     schema = ", ".join([
         "source_relative_path string", "source_row_number bigint", "source_file_name string",
         "source_parent_folder string", "domain_name string", *[f"`{c}` string" for c in columns],
         "reference_date string",
     ])
-    return spark.read.schema(schema).parquet(path)
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def silver_records(silver: DataFrame) -> DataFrame:

@@ -19,12 +19,15 @@ from roadstar.functions.dates import calendar_parts, parse_date_text
 from roadstar.functions.numbers import to_integer
 from roadstar.functions.paths import path_segments
 from roadstar.operators.keys import chunk_counts, dense_key, dense_key_ranged, running_key
-from roadstar.operators.lookup import lookup
+from roadstar.operators.lookup import join_null_safe, lookup
 from roadstar.operators.materialize import materialize
 from roadstar.operators.ordered import first_in_order
 from roadstar.operators.quality import assert_no_null_keys
+from roadstar.operators.staging import staged
 from roadstar.plans.model import (
     ACCIDENT_MEASURES,
+    DOMAIN_COLUMNS,
+    DOMAIN_PREFIX,
     FOREIGN_KEYS,
     LOCALITY_INTEGERS,
     LOCALITY_RENAMES,
@@ -32,6 +35,7 @@ from roadstar.plans.model import (
     VEHICLE_ATTRIBUTES,
     VICTIM_ATTRIBUTES,
 )
+from roadstar.plans.silver import read_silver, silver_records
 from roadstar.sources.tables import ACCIDENTS, LOCALITIES, VEHICLES, VICTIMS, read_records
 
 LOCALITY_OUTPUT = (
@@ -180,10 +184,8 @@ def vehicle_fact_rows(star: "Star", carry_time=None, carry_locality=None, carry_
         F.col("data_acidente").alias("__fs_data"),
         F.col("chv_localidade").alias("__fs_loc"),
     )
-    v = star.vehicles
-    joined = v.join(first, v["num_acidente"].eqNullSafe(first["__fs_id"]), "left")
-    v = joined.select(*[v[c] for c in v.columns],
-                      F.col("__fs_data").alias("data_acidente"), F.col("__fs_loc").alias("chv_localidade"))
+    v = join_null_safe(star.vehicles, first, ("num_acidente", "__fs_id")).drop("__fs_id").withColumnsRenamed(
+        {"__fs_data": "data_acidente", "__fs_loc": "chv_localidade"})
     f = _time_and_locality(v, star, carry_time, carry_locality, time)
     f = lookup(f, star.dim_tipo_veiculo.df, [(a, a) for a in VEHICLE_ATTRIBUTES],
                {"pk_tipo_veiculo": "pk_tipo_veiculo", **(carry_vehicle or {})}, star.dim_tipo_veiculo.rows)
@@ -227,6 +229,15 @@ def counts_with_null_keys(rows: DataFrame, table: str) -> tuple[DataFrame, list]
     return counts, report
 
 
+def prepared_fact(star: "Star", table: str) -> tuple[DataFrame, DataFrame, list]:
+    """A fact's rows before numbering, their chunk counts and the null-key report.
+
+    The rows are stored, so that the lookups run once for the null-key gate and the numbering together.
+    """
+    rows = staged(star.fact_rows(table), table)
+    return rows, *counts_with_null_keys(rows, table)
+
+
 class Star:
     """Inputs and dimensions of one star build, each dimension computed once.
 
@@ -254,6 +265,12 @@ class Star:
         return cls(read_records(spark, root, ACCIDENTS), read_records(spark, root, LOCALITIES),
                    read_records(spark, root, VICTIMS), read_records(spark, root, VEHICLES))
 
+    @classmethod
+    def from_silver(cls, spark: SparkSession, silver_root: str) -> "Star":
+        """The star of stored silver data, one folder for each domain."""
+        return cls(*(silver_records(read_silver(spark, f"{silver_root.rstrip('/')}/{DOMAIN_PREFIX[t]}", DOMAIN_COLUMNS[t]))
+                     for t in (ACCIDENTS, LOCALITIES, VICTIMS, VEHICLES)))
+
     def _dim(self, name: str, build) -> Dimension:
         if name not in self._given:
             df, n = materialize(build())
@@ -305,9 +322,8 @@ class Star:
 
     def fact(self, table: str, check: bool = True, start=1) -> DataFrame:
         """A numbered fact; with ``check`` the null-key gate runs first and raises on a null key."""
-        rows = self.fact_rows(table)
         if not check:
-            return number_fact(rows, table, start)
-        counts, report = counts_with_null_keys(rows, table)
+            return number_fact(self.fact_rows(table), table, start)
+        rows, counts, report = prepared_fact(self, table)
         assert_no_null_keys(report, table)
         return number_fact(rows, table, start, counts=counts)
