@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadstar.functions.dates import parse_date_text
@@ -71,20 +71,29 @@ def value_counts(datasets: Mapping[str, DataFrame]) -> DataFrame:
 def column_summary(spark: SparkSession, datasets: Mapping[str, DataFrame], values: DataFrame | None = None) -> DataFrame:
     """Per column: rows, null_count, non_null_count, null_pct, distinct_count, numeric and date counts."""
     values = value_counts(datasets) if values is None else values
-    per = values.groupBy("dataset_name", "column_name").agg(
+    per = values.groupBy("dataset_name", "column_name").agg(*value_summary())
+    cols = column_list(spark, datasets).join(F.broadcast(row_counts(spark, datasets)), "dataset_name")
+    out = cols.join(per, ["dataset_name", "column_name"], "left")
+    return filled_summary(out, "dataset_name", "column_name", "position", "rows", "columns")
+
+
+def value_summary() -> list[Column]:
+    """Aggregates over ``value`` and ``cnt``: null, distinct, numeric and date counts."""
+    return [
         F.sum(F.when(F.col("value").isNull(), F.col("cnt")).otherwise(0)).alias("null_count"),
         F.count("value").alias("distinct_count"),
         F.sum(F.when(is_number("value"), F.col("cnt")).otherwise(0)).alias("numeric_count"),
         F.sum(F.when(parse_date_text("value").isNotNull(), F.col("cnt")).otherwise(0)).alias("date_count"),
-    )
-    cols = column_list(spark, datasets).join(F.broadcast(row_counts(spark, datasets)), "dataset_name")
-    out = cols.join(per, ["dataset_name", "column_name"], "left")
+    ]
+
+
+def filled_summary(summary: DataFrame, *keep: str) -> DataFrame:
+    """``keep`` and the counts of ``value_summary``, 0 where a column has no rows, with the share of nulls."""
     rows = F.col("rows")
     nulls = F.coalesce("null_count", F.lit(0)).cast("bigint")
     pct = F.when(rows > 0, F.bround(nulls / rows * 100, 2)).otherwise(F.lit(0.0))
-    return out.select(
-        "dataset_name", "column_name", "position", "rows", "columns",
-        nulls.alias("null_count"), (rows - nulls).cast("bigint").alias("non_null_count"), pct.alias("null_pct"),
+    return summary.select(
+        *keep, nulls.alias("null_count"), (rows - nulls).cast("bigint").alias("non_null_count"), pct.alias("null_pct"),
         F.coalesce("distinct_count", F.lit(0)).cast("bigint").alias("distinct_count"),
         F.coalesce("numeric_count", F.lit(0)).cast("bigint").alias("numeric_count"),
         F.coalesce("date_count", F.lit(0)).cast("bigint").alias("date_count"),

@@ -12,15 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadstar.functions.nulls import PROFILE_NULL_TOKENS
 from roadstar.functions.paths import path_segments
 from roadstar.operators import profile as P
 from roadstar.operators.materialize import materialize
 from roadstar.operators.staging import output_folder
 from roadstar.plans import sqlparts as q
+from roadstar.plans.landing import csv_files
+from roadstar.sources.csv import scan_cells
 from roadstar.sources.tables import DATASETS, data_columns, read_table
 
 
-
 def read_datasets(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The four domains as profiled datasets: data columns only."""
     out = {}
@@ -290,3 +292,22 @@ def profile_landed(spark: SparkSession, landing_root: str, catalog: DataFrame, s
                                          "distinct_count bigint, inferred_type string")
     s = P.inferred_type(P.column_summary(spark, datasets))
     return s.select("dataset_name", "column_name", "rows", "null_count", "distinct_count", "inferred_type")
+
+
+def profile_files(spark: SparkSession, landing_root: str, catalog: DataFrame, sep: str = ";", encoding: str | None = None,
+                  splittable: bool = False) -> DataFrame:
+    """Null and type profile of each column of each landed ``.csv`` file, read straight from storage.
+
+    Files have the encoding that the catalog names, or ``encoding`` if one is given. Returns ``file_path,
+    position, column_name, null_count, non_null_count, null_pct, distinct_count, inferred_type``; a file
+    without records gives its columns with counts of 0.
+    """
+    files = csv_files(catalog)
+    if encoding:
+        files = files.withColumn("encoding", F.lit(encoding))
+    values = scan_cells(spark, landing_root, files, PROFILE_NULL_TOKENS, sep, splittable).groupBy("file_path", "position", "value").agg(F.count(F.lit(1)).alias("cnt"))
+    per = values.groupBy("file_path", "position").agg(F.sum("cnt").alias("rows"), *P.value_summary())
+    columns = files.select("file_path", F.posexplode("header").alias("at", "column_name")).withColumn("position", F.col("at") + 1)
+    found = columns.join(per, ["file_path", "position"], "left").fillna(0, "rows")
+    return P.inferred_type(P.filled_summary(found, "file_path", "position", "column_name", "rows")).select(
+        "file_path", "position", "column_name", "null_count", "non_null_count", "null_pct", "distinct_count", "inferred_type")

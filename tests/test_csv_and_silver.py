@@ -116,6 +116,21 @@ def test_splittable_scan_numbers_records_across_blocks(spark, tmp_path):
     assert len(got) == 450
 
 
+def test_profile_of_each_landed_file(spark, landing):
+    from roadstar.plans.profiling import profile_files
+
+    root, catalog = landing
+    got = {(r[0].split("/")[-1][:9], r[1]): tuple(r)[2:] for r in profile_files(spark, root, catalog).collect() if "20230201" not in r[0]}
+    text, number = "string_or_categorical", "probably_numeric"
+    assert got == {
+        ("Acidentes", 1): ("num_acidente", 0, 4, 0.0, 4, number), ("Acidentes", 2): ("data_acidente", 1, 3, 25.0, 3, text),
+        ("Acidentes", 3): ("obs_local", 2, 2, 50.0, 2, text),
+        ("Vitimas_D", 1): ("num_acidente", 0, 2, 0.0, 2, number), ("Vitimas_D", 2): ("genero", 0, 2, 0.0, 2, text),
+        ("notas.csv", 1): ("observacao", 0, 0, 0.0, 0, text)}
+    misread = profile_files(spark, root, catalog.where("file_path like '%Vitimas%'").withColumn("header", F.array(F.lit("line"))), sep="|", encoding="ISO-8859-1")
+    assert [tuple(r)[1:7] for r in misread.collect()] == [(1, "line", 0, 2, 0.0, 2)]
+
+
 def test_profile_straight_from_landed_files(spark, landing):
     from roadstar.plans.profiling import profile_landed
 
