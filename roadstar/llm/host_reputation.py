@@ -23,6 +23,8 @@ RULES = (
     ("net", "/fr/", "block"),
 )
 BLOCK_RATE = 0.25
+# A host with more than one page in so many is met by broadcast; there can't be more such hosts than this.
+BUSY_SHARE = 1000
 Z = 1.64
 # Second-level names that belong to the suffix below a country's domain, as in co.uk.
 SHARED_SECOND_LEVEL = ("ac", "co", "com", "edu", "gov", "net", "org")
@@ -89,12 +91,16 @@ def judge_pages(pages: DataFrame, outcomes: DataFrame, rules: DataFrame, block_r
     domain, suffix = domain_parts(F.col("host"))
     parsed = pages.select("page_id", host.alias("host"), path.alias("path"))
     known = outcomes.dropna(subset=["page_id", "bad"]).groupBy("page_id").agg(F.max(F.col("bad").cast("int")).alias("_bad"))
-    hosts = (parsed.join(known, "page_id", "left").groupBy("host").agg(F.coalesce(F.sum("_bad"), F.lit(0)).alias("bad"), F.count("_bad").alias("labelled"))
+    hosts = (parsed.join(known, "page_id", "left").groupBy("host").agg(F.coalesce(F.sum("_bad"), F.lit(0)).alias("bad"), F.count("_bad").alias("labelled"),
+                                                                          F.count(F.lit(1)).alias("pages"))
              .withColumns({"domain": domain, "suffix": suffix}))
     hosts = stored(hosts, "hosts")
     judged = reputations(hosts).withColumn("bound", F.greatest(F.col("rate") - z * F.col("spread"), F.lit(0.0)))
-    judged = judged.join(host_rules(hosts, rules), "host", "left")
-    rows = parsed.join(judged, "host")
+    judged = stored(judged.join(hosts.select("host", "pages"), "host").join(host_rules(hosts, rules), "host", "left"), "judged-hosts")
+    # The pages of a busy host stay where they are, so that none of them crowd into one task.
+    busy = F.col("pages") * BUSY_SHARE > (judged.agg(F.sum("pages")).first()[0] or 0)
+    often = F.broadcast(judged.where(busy))
+    rows = parsed.join(often, "host").unionByName(parsed.join(often.select("host"), "host", "left_anti").join(judged.where(~busy), "host"))
     fitting = F.try_element_at(F.filter("rules", lambda r: F.startswith(F.col("path"), r["path"])), F.lit(1))
     reputation = F.when(F.col("bound") > block_rate, "block").otherwise("allow")
     return rows.select("page_id", "host", "path", fitting["rule"].alias("rule"), F.coalesce(fitting["verdict"], reputation).alias("verdict"), "rate", "bound")

@@ -23,7 +23,7 @@ MOST_COPIES = 3
 # One offset for the whole mix, so that reruns agree; a multiple of a power of two keeps sums exact.
 OFFSET = 0.6180419921875
 # There are as many blocks as it takes for each to hold about this many documents of all sources.
-BLOCK_DOCS = 65_536
+BLOCK_DOCS = 8192
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_copies: int = MOST_COPIES) -> DataFrame:

@@ -26,7 +26,7 @@ def test_targets_share_by_weight_below_their_caps(spark):
     assert got == pytest.approx(target | share)
 
 
-@pytest.mark.parametrize("block_docs", [100, 65_536])
+@pytest.mark.parametrize("block_docs", [100, 8192])
 def test_mix_takes_what_targets_ask(spark, block_docs):
     rows = [(i, "w " * (i % 13), f"s{i % 3}" if i % 4 else None, "clash") for i in range(3000)] + [(None, None, "s1", ""), (5, "again", "s1", "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, size string")
@@ -41,7 +41,9 @@ def test_mix_takes_what_targets_ask(spark, block_docs):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
-def test_rules_come_before_reputation(spark):
+@pytest.mark.parametrize("busy_share", [2, 1000])
+def test_rules_come_before_reputation(spark, monkeypatch, busy_share):
+    monkeypatch.setattr(host_reputation, "BUSY_SHARE", busy_share)
     urls = ["http://a.example.com/en/1", "https://WWW.Example.com/en/x?q", "http://x.net/fr/", "http://x.net/frx", "http://com", "no scheme", None, "http://bad.org/1#/en/", "http://good.org/"]
     pages = spark.createDataFrame([(i, u, "clash") for i, u in enumerate(urls)] + [(100 + i, f"http://{'bad' if i % 2 else 'good'}.org/{i}", "") for i in range(200)], "page_id long, url string, rate string")
     outcomes = spark.createDataFrame([(100 + i, bool(i % 2)) for i in range(200)] + [(None, True), (3, None)], "page_id long, bad boolean")
