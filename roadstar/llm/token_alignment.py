@@ -5,7 +5,7 @@ bytes. Where a text is plain ASCII these spans are the tokens' ends. They are to
 holds only some bytes of a character; there the ends follow from the bytes that the tokens stand for.
 
 Neither tokenizer joins what stands on both sides of a single space, so that texts are cut there and each
-distinct piece of a batch is aligned once. How often two tokens are linked anywhere is counted over all
+distinct piece is aligned once in a worker. How often two tokens are linked anywhere is counted over all
 texts; the counts lie in a table on shared storage, from which tasks look up those of their texts.
 """
 
@@ -28,10 +28,13 @@ from tokenizers import Tokenizer
 
 from roadstar.llm.shared import file_system, shared_folder, slices, stored, table
 from roadstar.llm.token_counts import BETWEEN, byte_symbols
+from roadstar.llm.words import WordTable, kept_table, positions
 
-PIECES_AT_ONCE = 20_000
+PIECES_AT_ONCE = 500
 # A link's code is the first id times this, plus the second.
 SECOND_IDS = 1 << 20
+# Bits of a link's code: first ids are below 2 ** 20 too.
+TEXT_SHIFT = 40
 # Counts that a task holds at a time, 17 bytes each.
 COUNTS_AT_ONCE = 8_000_000
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, links array<long>, times array<int>"
@@ -39,18 +42,16 @@ ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups
 
 @dataclass
 class Tokens:
-    """The tokens of many pieces of text in a row: their ids, where each ends in bytes, and each piece's number of tokens."""
+    """The tokens of pieces of text that lie in a row: their ids, and where each ends in bytes."""
 
     ids: np.ndarray
     ends: np.ndarray
-    sizes: np.ndarray
 
 
 class TokenPair:
     """Two tokenizers: a byte-level one of the tokenizers library, and a sentencepiece model with byte fallback."""
 
     def __init__(self, first: str, second: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.first, self.second = Tokenizer.from_file(first), SentencePieceProcessor(model_file=second)
         self.first.encode_special_tokens = True
         byte_of = {symbol: byte for byte, symbol in enumerate(byte_symbols())}
@@ -59,36 +60,30 @@ class TokenPair:
         names = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
         self.second_bytes = {i: bytes([int(name[3:5], 16)]) if self.second.is_byte(i) else name.replace("▁", " ").encode() for i, name in enumerate(names)}
 
-    def encode(self, pieces: list[str]) -> tuple[Tokens, Tokens, np.ndarray]:
-        """Tokens of both for pieces with a space before each, and whether the tokens' bytes are those of the piece."""
-        spaced = [" " + piece for piece in pieces]
-        whole = [text.encode() for text in spaced]
-        plain = np.array([len(data) == len(text) for data, text in zip(whole, spaced)], bool)
-        firsts = self.first.encode_batch(spaced, add_special_tokens=False)
-        seconds = [[(token.id, token.end + 1) for token in found.pieces] for found in self.second.encode(pieces, return_type="proto", num_threads=1)]
-        sides, same = [], np.ones(len(pieces), bool)
-        for found, known in (([(e.ids, [end for _, end in e.offsets]) for e in firsts], self.first_bytes),
-                             ([([i for i, _ in tokens], [end for _, end in tokens]) for tokens in seconds], self.second_bytes)):
-            sizes = np.array([len(ids) for ids, _ in found], np.int64)
-            ids = np.array([*itertools.chain.from_iterable(ids for ids, _ in found)], np.int64)
-            ends = np.array([*itertools.chain.from_iterable(ends for _, ends in found)], np.int64)
-            data = [known[i] for i in ids.tolist()]
-            stop = np.cumsum(sizes)
-            same &= [b"".join(data[i:j]) == text for i, j, text in zip((stop - sizes).tolist(), stop.tolist(), whole)]
-            by_bytes = np.cumsum([*map(len, data)]) if data else ends
-            by_bytes = by_bytes - np.repeat(np.concatenate(([0], by_bytes))[stop - sizes], sizes)
-            sides.append(Tokens(ids, np.where(np.repeat(plain, sizes), ends, by_bytes), sizes))
-        return *sides, same
+    def encode(self, text: str) -> tuple[Tokens, Tokens] | None:
+        """The tokens of both for a space and ``text``, or nothing if their bytes aren't these."""
+        data, sides = b" " + text.encode(), []
+        first = self.first.encode(" " + text, add_special_tokens=False)
+        for ids, ends, known in ((first.ids, [end for _, end in first.offsets], self.first_bytes),
+                                 (*self._second_spans(text), self.second_bytes)):
+            made = [known[i] for i in ids]
+            if b"".join(made) != data:
+                return None
+            sides.append(Tokens(np.array(ids, np.int64), np.array(ends, np.int64) if len(data) == len(text) + 1 else np.cumsum([*map(len, made)])))
+        return tuple(sides)
+
+    def _second_spans(self, text: str) -> tuple[list[int], list[int]]:
+        found = self.second.encode(text, return_type="proto").pieces
+        return [token.id for token in found], [token.end + 1 for token in found]
 
 
 @dataclass
 class Aligned:
-    """For each piece: its groups as text, its numbers of tokens and groups, and its links, which stand in a row for all."""
+    """For each piece: its groups as text, and its numbers of tokens, groups and links, which are 0 if a tokenizer changes it; ``links`` stand in a row for all."""
 
     groups: pa.Array
     sizes: np.ndarray
     links: np.ndarray
-    same: np.ndarray
 
 
 def _joined(parts: pa.Array, ends: np.ndarray) -> pa.Array:
@@ -96,65 +91,73 @@ def _joined(parts: pa.Array, ends: np.ndarray) -> pa.Array:
     return pc.binary_join(pa.LargeListArray.from_arrays(pa.array(np.concatenate(([0], ends))), parts), pa.scalar("", parts.type))
 
 
-def align(pair: TokenPair, pieces: list[str]) -> Aligned:
-    a, b, same = pair.encode(pieces)
-    for side in (a, b):  # nothing is compared where the bytes differ
-        kept = np.repeat(same, side.sizes)
-        side.ids, side.ends, side.sizes = side.ids[kept], side.ends[kept], np.where(same, side.sizes, 0)
-    owner_a, owner_b = (np.repeat(np.arange(len(pieces)), side.sizes) for side in (a, b))
-    # Pieces lie one after another on a line, each as far from the next as the longest is long.
-    room = max(a.ends.max(initial=0), b.ends.max(initial=0)) + 1
-    ends_a, ends_b = a.ends + owner_a * room, b.ends + owner_b * room
-    common = np.intersect1d(ends_a, ends_b, assume_unique=True)
-    begins_a = np.where(np.diff(owner_a, prepend=-1) > 0, owner_a * room, np.concatenate(([0], ends_a))[:-1])
-    low, high = np.searchsorted(ends_b, begins_a, "right"), np.searchsorted(ends_b, ends_a, "left") + 1
-    many = high - low
-    other = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many) + np.repeat(low, many)
-    links = np.repeat(a.ids, many) * SECOND_IDS + b.ids[other]
-
-    group_a, group_b = np.searchsorted(common, ends_a), np.searchsorted(common, ends_b)
+def align(pair: TokenPair, pieces: list[str]) -> list[Aligned]:
+    """Align pieces that single spaces join to a text."""
+    encoded = pair.encode(" ".join(pieces))
+    if not encoded and len(pieces) > 1:  # find the pieces that a tokenizer changes
+        middle = len(pieces) // 2
+        return align(pair, pieces[:middle]) + align(pair, pieces[middle:])
+    if not encoded:
+        return [Aligned(pa.array([""], pa.large_string()), np.zeros((1, 4), np.int64), np.empty(0, np.int64))]
+    a, b = encoded
+    stops = np.cumsum([len(piece.encode()) + 1 for piece in pieces])
+    common = np.intersect1d(a.ends, b.ends, assume_unique=True)
+    low = np.searchsorted(b.ends, np.concatenate(([0], a.ends[:-1])), "right")
+    many = np.searchsorted(b.ends, a.ends) + 1 - low
+    links = np.repeat(a.ids, many) * SECOND_IDS + b.ids[positions(low, many)]
+    until = lambda ends: np.searchsorted(ends, stops, "right")
+    sizes = np.column_stack((until(a.ends), until(b.ends), until(common), np.concatenate(([0], np.cumsum(many)))[until(a.ends)]))
+
+    group_a, group_b = np.searchsorted(common, a.ends), np.searchsorted(common, b.ends)
     order = np.argsort(np.concatenate((2 * group_a, 2 * group_b + 1)), kind="stable")
-    marks = np.where(np.concatenate((common[group_a] == ends_a, common[group_b] == ends_b)), np.repeat(["|", ";"], [len(a.ids), len(b.ids)]), ",")
+    marks = np.where(np.concatenate((common[group_a] == a.ends, common[group_b] == b.ends)), np.repeat(["|", ";"], [len(a.ids), len(b.ids)]), ",")
     text = pc.binary_join_element_wise(pa.array(np.concatenate((a.ids, b.ids))).cast(pa.large_string()), pa.array(marks, pa.large_string()), pa.scalar("", pa.large_string()))
-    groups = _joined(text.take(pa.array(order)), np.cumsum(a.sizes + b.sizes))
-    sizes = np.column_stack((a.sizes, b.sizes, np.bincount(common // room, minlength=len(pieces)), np.bincount(owner_a, many, len(pieces)).astype(np.int64)))
-    return Aligned(groups, sizes, links, same)
-
-
-def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """All positions of the ranges that begin at ``starts``, one range after another."""
-    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
-
-
-def align_texts(pair: TokenPair, texts: pa.Array) -> list[pa.Array]:
-    """The columns of ``ALIGNED`` after the first, for texts that may be null."""
-    split = [BETWEEN.split(text) if text else [] for text in texts.to_pylist()]
-    sizes = np.array([*map(len, split)], np.int64)
-    coded = pa.array([*itertools.chain.from_iterable(split)], pa.large_string()).dictionary_encode()
-    distinct, at = coded.dictionary.to_pylist(), coded.indices.to_numpy(zero_copy_only=False)
-    del split
-    made = [align(pair, distinct[i:i + PIECES_AT_ONCE]) for i in range(0, max(1, len(distinct)), PIECES_AT_ONCE)]
-    same, numbers, links = (np.concatenate([getattr(m, field) for m in made]) for field in ("same", "sizes", "links"))
-    owner = np.repeat(np.arange(len(texts)), sizes)
-    good = np.bincount(owner, ~same[at], len(texts)) == 0
-    at, owner = at[good[owner]], owner[good[owner]]
-    totals = [np.bincount(owner, numbers[at, i], len(texts)).astype(np.int64) for i in range(4)]
-    groups = _joined(pa.concat_arrays([m.groups for m in made]).take(pa.array(at)), np.cumsum(np.where(good, sizes, 0)))
-    # Each link once for each text, with its number of times.
-    codes, link = np.unique(links, return_inverse=True)
-    many = numbers[:, 3]
-    rows = np.repeat(owner, many[at]) * max(len(codes), 1) + link[_spread((np.cumsum(many) - many)[at], many[at])]
-    rows, times = np.unique(rows, return_counts=True)
-    offsets = pa.array(np.searchsorted(rows, np.arange(len(texts) + 1) * max(len(codes), 1)).astype(np.int32))
-    values = codes[rows % max(len(codes), 1)] if len(codes) else rows
-    return [*map(pa.array, totals), pc.utf8_slice_codeunits(groups, 0, -1).cast(pa.string()),
-            pa.ListArray.from_arrays(offsets, pa.array(values)), pa.ListArray.from_arrays(offsets, pa.array(times.astype(np.int32)))]
-
-
-@functools.cache
-def _pair(first: str, second: str) -> TokenPair:
-    """Loaded once for each Python worker."""
-    return TokenPair(first, second)
+    groups = _joined(text.take(pa.array(order)), sizes[:, 0] + sizes[:, 1])
+    return [Aligned(groups, np.diff(sizes, axis=0, prepend=0), links)]
+
+
+class AlignedPieces(WordTable):
+    """Rows (numbers of tokens, groups and links; first link) of pieces of text, with their groups and links."""
+
+    def __init__(self, first: str, second: str):
+        super().__init__(self._align)
+        self.pair, self.groups, self.links = TokenPair(first, second), pa.array([], pa.large_string()), np.empty(0, np.int64)
+
+    def keep(self, places: np.ndarray) -> None:
+        super().keep(places)
+        many = self.rows[:, 3]
+        self.groups, self.links = self.groups.take(pa.array(places)), self.links[positions(self.rows[:, 4], many)]
+        self.rows[:, 4] = np.cumsum(many) - many
+
+    def _align(self, pieces: list[str]) -> np.ndarray:
+        # Plain pieces are joined with plain ones; those that begin or end with white space stand alone.
+        kind = [2 + i if piece[0].isspace() or piece[-1].isspace() else 1 - piece.isascii() for i, piece in enumerate(pieces)]
+        order = np.argsort(np.array(kind, np.int64), kind="stable")
+        made = [Aligned(pa.array([], pa.large_string()), np.empty((0, 4), np.int64), np.empty(0, np.int64))]
+        for _, alike in itertools.groupby(order.tolist(), key=kind.__getitem__):
+            for some in itertools.batched(alike, PIECES_AT_ONCE):
+                made += align(self.pair, [pieces[i] for i in some])
+        sizes, place = np.concatenate([m.sizes for m in made]), np.argsort(order)
+        rows = np.column_stack((sizes, len(self.links) + np.cumsum(sizes[:, 3]) - sizes[:, 3]))[place]
+        self.groups = pa.concat_arrays([self.groups, pa.concat_arrays([m.groups for m in made]).take(pa.array(place))])
+        self.links = np.concatenate((self.links, *(m.links for m in made)))
+        return rows
+
+    def of_texts(self, texts: pa.Array) -> list[pa.Array]:
+        """The columns of ``ALIGNED`` after the first, for texts that may be null."""
+        split = [BETWEEN.split(text) if text else [] for text in texts.to_pylist()]
+        sizes = np.array([*map(len, split)], np.int64)
+        at, owner = self.places(pa.array([*itertools.chain.from_iterable(split)], pa.large_string())), np.repeat(np.arange(len(texts)), sizes)
+        changed = np.bincount(owner, self.rows[at, 0] == 0, len(texts)) > 0
+        at, owner = at[~changed[owner]], owner[~changed[owner]]
+        rows = self.rows[at]
+        totals = [np.bincount(owner, rows[:, i], len(texts)).astype(np.int64) for i in range(4)]
+        groups = _joined(self.groups.take(pa.array(at)), np.cumsum(np.where(changed, 0, sizes)))
+        # Each link once for each text, with its number of times.
+        coded, times = np.unique((np.repeat(owner, rows[:, 3]) << TEXT_SHIFT) + self.links[positions(rows[:, 4], rows[:, 3])], return_counts=True)
+        offsets = pa.array(np.searchsorted(coded, np.arange(len(texts) + 1) << TEXT_SHIFT).astype(np.int32))
+        return [*map(pa.array, totals), pc.utf8_slice_codeunits(groups, 0, -1).cast(pa.string()),
+                pa.ListArray.from_arrays(offsets, pa.array(coded & (1 << TEXT_SHIFT) - 1)), pa.ListArray.from_arrays(offsets, pa.array(times.astype(np.int32)))]
 
 
 def align_tokens(docs: DataFrame, first: str, second: str) -> DataFrame:
@@ -169,8 +172,9 @@ def align_tokens(docs: DataFrame, first: str, second: str) -> DataFrame:
     tokenizer changes, have no tokens. Rows that repeat an id, or have none, are treated like others.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = kept_table(("token alignment", first, second), lambda: AlignedPieces(first, second))
         for batch in slices(batches, 4_000_000):
-            yield pa.record_batch([batch.column(0), *align_texts(_pair(first, second), batch.column(1))],
+            yield pa.record_batch([batch.column(0), *known.of_texts(batch.column(1))],
                                   ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "links", "times"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, ALIGNED)

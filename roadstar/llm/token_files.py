@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 from roadstar.llm.files import make_folder, new_file, open_file
 from roadstar.llm.shared import shared_folder, slices, stored, table
 from roadstar.llm.toxicity import split_words
-from roadstar.llm.words import WordTable, kept_table
+from roadstar.llm.words import WordTable, kept_table, positions
 
 END_ID = 2
 BLOCK_TOKENS = 2_000_000
@@ -58,12 +58,12 @@ def unpack(control: np.ndarray, data: np.ndarray, count: int) -> np.ndarray:
 
 
 def write_block(ids: np.ndarray, docs: np.ndarray, counts: np.ndarray) -> bytes:
-    distinct, place, often = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-often, kind="stable")
-    rank = np.empty(len(order), np.uint32)
-    rank[order] = np.arange(len(order))
-    head = np.array([len(docs), len(ids), len(distinct)], "<u4")
-    return b"".join((head.tobytes(), distinct[order].astype("<u4").tobytes(), docs.astype("<i8").tobytes(), counts.astype("<u4").tobytes(), *pack(rank[place])))
+    often = np.bincount(ids)
+    ranked = np.argsort(-often, kind="stable")[:np.count_nonzero(often)]
+    rank = np.empty(len(often), np.uint32)
+    rank[ranked] = np.arange(len(ranked))
+    head = np.array([len(docs), len(ids), len(ranked)], "<u4")
+    return b"".join((head.tobytes(), ranked.astype("<u4").tobytes(), docs.astype("<i8").tobytes(), counts.astype("<u4").tobytes(), *pack(rank[ids])))
 
 
 def read_block(block: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -93,9 +93,12 @@ class TokenIds(WordTable):
         self.closes[[i for token, i in self.tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
         self.ids = np.empty(0, np.uint32)
 
+    def keep(self, places: np.ndarray) -> None:
+        begins, lengths = self.rows[places].T
+        self.ids = self.ids[positions(begins, lengths)]
+        self.rows = np.column_stack((np.cumsum(lengths) - lengths, lengths))
+
     def _encode(self, words: list[str]) -> np.ndarray:
-        if not self.index:
-            self.ids = np.empty(0, np.uint32)
         encode = lambda text: np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
         parts = np.array([0 if not (bare := word.rstrip(MARKS)).isalpha() else 1 if bare == word else 2 for word in words], np.int64)
         easy, hard = np.flatnonzero(parts), np.flatnonzero(parts == 0).tolist()
