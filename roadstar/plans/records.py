@@ -42,14 +42,18 @@ def trimmed_id(c: str = "num_acidente") -> Column:
 # ------------------------------------------------------------------ snapshots and revisions
 
 
-def current_state(records: DataFrame) -> DataFrame:
-    """Per trimmed id, the record of its latest snapshot (ties: last in source order) and its record count."""
+def current_state(records: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Per trimmed id, the record of its latest snapshot (ties: last in source order) and its record count.
+
+    ``carry`` names further columns of that record to return.
+    """
+    place = ["file_path", "record_no", "reference_date"]
     r = records.select(trimmed_id().alias("num_acidente"), "file_path", "record_no",
-                       reference_date("file_path").alias("reference_date")).where(F.col("num_acidente").isNotNull())
+                       reference_date("file_path").alias("reference_date"), *carry).where(F.col("num_acidente").isNotNull())
     return first_in_order(
-        r, ["num_acidente"], [F.col("reference_date"), *source_order()], ["file_path", "record_no", "reference_date"],
+        r, ["num_acidente"], [F.col("reference_date"), *source_order()], [*place, *carry],
         last=True, extra=[F.count(F.lit(1)).alias("versions")],
-    ).select("num_acidente", "file_path", "record_no", "reference_date", "versions")
+    ).select("num_acidente", *place, "versions", *carry)
 
 
 def merge_snapshot(current: DataFrame, merged_files: DataFrame, new_records: DataFrame) -> tuple[DataFrame, DataFrame]:

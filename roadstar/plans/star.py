@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadstar.functions.dates import calendar_parts, parse_date_text
@@ -29,6 +29,7 @@ from roadstar.plans.model import (
     DOMAIN_COLUMNS,
     DOMAIN_PREFIX,
     FOREIGN_KEYS,
+    LOCALITY_COLUMNS,
     LOCALITY_INTEGERS,
     LOCALITY_RENAMES,
     ROAD_ATTRIBUTES,
@@ -70,15 +71,15 @@ def dim_time(accidents: DataFrame, partitions: int | None = None) -> DataFrame:
     return keyed.select("pk_tempo", "data", *[v.alias(k) for k, v in parts.items()])
 
 
+def locality_attributes() -> list[Column]:
+    """The locality dimension's columns from those of a locality record, whole numbers as integers."""
+    return [(to_integer(c, LOCALITY_INTEGERS[c]) if c in LOCALITY_INTEGERS else F.col(c)).alias(LOCALITY_RENAMES.get(c, c))
+            for c in LOCALITY_COLUMNS]
+
+
 def dim_locality(localities: DataFrame, partitions: int | None = None) -> DataFrame:
     """Distinct locality rows after integer coercion, keyed by all eleven columns in order."""
-    cols = []
-    for c in ("chv_localidade", "ano_referencia", "mes_referencia", "regiao", "uf", "codigo_ibge", "municipio",
-              "regiao_metropolitana", "qtde_habitantes", "frota_total", "frota_circulante"):
-        expr = to_integer(c, LOCALITY_INTEGERS[c]) if c in LOCALITY_INTEGERS else F.col(c)
-        cols.append(expr.alias(LOCALITY_RENAMES.get(c, c)))
-    members = localities.select(*cols).distinct()
-    return _key(members, LOCALITY_OUTPUT, "pk_localidade", partitions)
+    return _key(localities.select(*locality_attributes()).distinct(), LOCALITY_OUTPUT, "pk_localidade", partitions)
 
 
 def attribute_dimension(records: DataFrame, attributes: tuple[str, ...], key_name: str,
