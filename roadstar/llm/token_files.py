@@ -32,6 +32,8 @@ BLOCK_TOKENS = 2_000_000
 # Byte lengths of the four numbers that a control byte describes.
 LENGTHS = np.array([[(control >> 2 * i & 3) + 1 for i in range(4)] for control in range(256)], np.uint8)
 WORDS_AT_ONCE = 1000
+# Words whose ids a Python worker keeps, about 200 bytes each.
+KNOWN_WORDS = 800_000
 MARKS = ".,;:!?|"
 INDEX = "part int, block int, path string, offset long, length long, tokens long"
 
@@ -86,7 +88,7 @@ class TokenIds(WordTable):
     """
 
     def __init__(self, path: str):
-        super().__init__(self._encode)
+        super().__init__(self._encode, KNOWN_WORDS)
         self.tokenizer = Tokenizer.from_file(path)
         suffix = self.tokenizer.model.end_of_word_suffix
         self.closes = np.zeros(self.tokenizer.get_vocab_size(), bool)

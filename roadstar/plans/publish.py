@@ -12,15 +12,21 @@ table's row count and largest key, so an append needn't read stored facts.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadstar.functions.numbers import is_number, to_integer
 from roadstar.functions.paths import path_segments
+from roadstar.operators.keys import dense_key
+from roadstar.operators.materialize import can_broadcast, materialize
 from roadstar.operators.quality import assert_no_null_keys, primary_key_report
-from roadstar.plans.model import DIMENSIONS, FACTS, GOLD_SCHEMAS, PRIMARY_KEYS
-from roadstar.plans.star import Dimension, Star, number_fact, prepared_fact
+from roadstar.operators.staging import staged as intermediate
+from roadstar.plans.model import ACCIDENT_MEASURES, DIMENSIONS, FACTS, FOREIGN_KEYS, GOLD_SCHEMAS, PRIMARY_KEYS
+from roadstar.plans.star import Dimension, Star, counts_with_null_keys, number_fact, prepared_fact
+from roadstar.sources.tables import ACCIDENTS, VEHICLES, VICTIMS
 
 LOG_SCHEMA = "seq bigint, version string, tables map<string, array<string>>, totals map<string, struct<rows: bigint, max_key: bigint>>"
 
@@ -39,7 +45,7 @@ class GoldStore:
 
     def _log(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(LOG_SCHEMA).json(self.log_dir)
+            return self.spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", "true").json(self.log_dir)
         except AnalysisException as e:
             if e.getCondition() != "PATH_NOT_FOUND":
                 raise
@@ -76,10 +82,14 @@ class GoldStore:
         return version, f"{self.root}/versions/{version}"
 
     def publish(self, version: str, tables: dict[str, list[str]], totals: dict[str, tuple[int, int]]) -> None:
-        """Make ``tables`` the published ones; ``totals`` holds rows and largest key of each."""
-        seq, _ = self.current()
-        entry = self.spark.createDataFrame([(seq + 1, version, tables, totals)], LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").json(self.log_dir)
+        """Make ``tables`` the published ones; ``totals`` holds rows and largest key of each.
+
+        Each publication has a folder of its number, which must not exist: of two that follow the same
+        one, the later fails instead of hiding the other.
+        """
+        number = self.current()[0] + 1
+        entry = self.spark.createDataFrame([(number, version, tables, totals)], LOG_SCHEMA)
+        entry.coalesce(1).write.mode("errorifexists").json(f"{self.log_dir}/{number:09d}")
 
 
 def _stage(df: DataFrame, path: str) -> DataFrame:
@@ -133,15 +143,17 @@ def _stored_dimensions(store: GoldStore) -> dict[str, Dimension]:
     return {t: Dimension(store.read(t, published), totals[t]["rows"]) for t in DIMENSIONS}
 
 
-def _rebuild(store: GoldStore, star: Star) -> tuple[dict[str, Row], dict[str, DataFrame]]:
+def _rebuild(store: GoldStore, star: Star, facts_of: Callable = _gated_facts) -> tuple[dict[str, Row], dict[str, DataFrame]]:
+    """Build and publish all tables; ``facts_of`` makes the facts, their counts and perhaps further tables from a star."""
     version, base = store.new_version()
     staged = {t: _stage(star.dimension_plan(t), f"{base}/{t}") for t in DIMENSIONS}
     dims = {t: Dimension(staged[t], r["rows"]) for t, r in _totals(staged).items()}
-    facts, counts = _gated_facts(Star(star.accidents, star.localities, star.victims, star.vehicles, dimensions=dims))
+    facts, counts, *others = facts_of(Star(star.accidents, star.localities, star.victims, star.vehicles, dimensions=dims))
     staged |= {t: _stage(df, f"{base}/{t}") for t, df in facts.items()}
     _validate(staged)
     totals = _totals(staged)
-    store.publish(version, {t: [f"{base}/{t}"] for t in staged}, _logged(totals))
+    added = {t: _stage(df, f"{base}/{t}").count() for other in others for t, df in other.items()}
+    store.publish(version, {t: [f"{base}/{t}"] for t in [*staged, *added]}, _logged(totals) | {t: (rows, 0) for t, rows in added.items()})
     return totals, counts
 
 
@@ -181,14 +193,100 @@ def reload_facts(store: GoldStore, star_records: Star) -> DataFrame:
     return store.spark.createDataFrame([(t, r["rows"]) for t, r in totals.items()], "table_name string, rows bigint")
 
 
-def append_facts(store: GoldStore, new_records: Star, first_seen: DataFrame | None = None) -> DataFrame:
+# What each fact refuses: number text in these columns of its records that isn't a whole number of so many bits.
+FACT_RECORDS = {
+    "fato_acidente": (ACCIDENTS, "accidents", {"num_acidente": 64, **{m: 32 for m in ACCIDENT_MEASURES}}),
+    "fato_vitima": (VICTIMS, "victims", {"num_acidente": 64}),
+    "fato_veiculo_acidente": (VEHICLES, "vehicles", {"num_acidente": 64, "qtde_veiculos": 32}),
+}
+QUARANTINE = "quarantine"
+
+
+def refused_records(star: Star, table: str, rows: DataFrame) -> DataFrame:
+    """``file_path``, ``record_no`` and ``reasons`` (fact columns at fault) of the records that ``table`` can't take.
+
+    ``rows`` are the fact's rows before numbering. A record is refused as a whole, even if only one of its
+    rows lacks a key.
+    """
+    _, records, integers = FACT_RECORDS[table]
+    named = lambda bad: F.array_compact(F.array(*(F.when(is_bad, F.lit(c)) for c, is_bad in bad.items())))
+    without_key = rows.select("file_path", "record_no", named({k: F.col(k).isNull() for k, _ in FOREIGN_KEYS[table]}).alias("reasons"))
+    unfit = getattr(star, records).select("file_path", "record_no", named(
+        {c: is_number(c) & to_integer(c, bits).isNull() for c, bits in integers.items()}).alias("reasons"))
+    return without_key.unionByName(unfit).where(F.size("reasons") > 0).groupBy("file_path", "record_no").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("reasons")))).alias("reasons"))
+
+
+def _facts_and_quarantine(star: Star) -> tuple[dict[str, DataFrame], dict[str, DataFrame], dict[str, DataFrame]]:
+    facts, counted, quarantine = {}, {}, []
+    for t in FACTS:
+        rows = intermediate(star.fact_rows(t), t)
+        refused, many = materialize(refused_records(star, t, rows))
+        taken = rows.join(F.broadcast(refused) if can_broadcast(many) else refused, ["file_path", "record_no"], "left_anti")
+        counted[t], report = counts_with_null_keys(taken, t)
+        assert_no_null_keys(report, t)
+        facts[t] = number_fact(taken, t, counts=counted[t])
+        quarantine.append(refused.select(F.lit(FACT_RECORDS[t][0]).alias("source_table"), "file_path", "record_no", "reasons"))
+    return facts, counted, {QUARANTINE: _union(quarantine)}
+
+
+def load_with_quarantine(store: GoldStore, star: Star) -> DataFrame:
+    """Rebuild and publish all tables without the records that gold can't take, which are published as a table of their own.
+
+    Dimensions, and the first record of each accident, come from all records. Facts are numbered without
+    gaps. Returns the quarantine: ``source_table, file_path, record_no, reasons``.
+    """
+    _rebuild(store, star, _facts_and_quarantine)
+    return store.read(QUARANTINE)
+
+
+def new_members(store: GoldStore, star: Star) -> dict[str, DataFrame]:
+    """For each dimension, the members that the star's records have and the store lacks.
+
+    Members are compared on all attributes, null equal to null. They are numbered on from the largest
+    stored key, in the order in which the dimension is numbered when it is built.
+    """
+    published, totals, found = store.tables(), store.totals(), {}
+    for t in DIMENSIONS:
+        key, columns = PRIMARY_KEYS[t], [c.split()[0] for c in GOLD_SCHEMAS[t].split(", ")]
+        attributes = [c for c in columns if c != key]
+        fresh = star.dimension_plan(t).select(*attributes).subtract(store.read(t, published).select(*attributes))
+        found[t] = dense_key(fresh, attributes, key).withColumn(key, (F.col(key) + totals[t]["max_key"]).cast("int")).select(*columns)
+    return found
+
+
+def append_snapshot(store: GoldStore, new_records: Star, first_seen: DataFrame) -> DataFrame:
+    """Append newly landed records to the stored star: their new dimension members, then their facts.
+
+    No stored row or key changes. ``first_seen`` covers all accidents known so far, as in ``append_facts``.
+    A fact with a null key stops the job before anything is published. Returns ``table_name, rows_before,
+    rows_appended, first_new_key, last_new_key`` (keys null if nothing was appended) of all eight tables.
+    """
+    before, published = store.totals(), store.tables()
+    version, base = store.new_version()
+    staged = {t: _stage(df, f"{base}/{t}") for t, df in new_members(store, new_records).items()}
+    members = _totals(staged)
+    grown = {t: Dimension(store.read(t, published).unionByName(staged[t]), before[t]["rows"] + members[t]["rows"]) for t in DIMENSIONS}
+    facts, _ = _gated_facts(Star(new_records.accidents, new_records.localities, new_records.victims, new_records.vehicles,
+                                 dimensions=grown, first_seen=first_seen), {t: before[t]["max_key"] + 1 for t in FACTS})
+    staged |= {t: _stage(df, f"{base}/{t}") for t, df in facts.items()}
+    _validate(staged)
+    added = _totals(staged)
+    store.publish(version, published | {t: published[t] + [f"{base}/{t}"] for t in staged if added[t]["rows"]},
+                  _logged(before) | {t: (before[t]["rows"] + r["rows"], max(before[t]["max_key"], r["max_key"])) for t, r in added.items()})
+    report = [(t, before[t]["rows"], r["rows"], r["min_key"] if r["rows"] else None, r["max_key"] if r["rows"] else None) for t, r in added.items()]
+    return store.spark.createDataFrame(
+        report, "table_name string, rows_before bigint, rows_appended bigint, first_new_key bigint, last_new_key bigint")
+
+
+def append_facts(store: GoldStore, new_records: Star, first_seen: DataFrame) -> DataFrame:
     """Append the facts of newly landed records, numbered on from each stored fact's largest key.
 
-    Dimensions are the stored ones; ``first_seen`` (accident id -> first
-    record) may cover all accidents known so far, so new vehicle records
-    inherit from accidents landed earlier. Stored facts aren't read: new keys
-    are unique among themselves and lie above the largest stored one. Returns
-    ``table_name, rows_before, rows_appended, first_new_key, last_new_key``.
+    Dimensions are the stored ones; ``append_snapshot`` adds new members too. ``first_seen`` (accident
+    id -> first record) covers all accidents known so far, so that new vehicle records inherit from
+    accidents landed earlier. Stored facts aren't read: new keys are unique among themselves and lie
+    above the largest stored one. Returns ``table_name, rows_before, rows_appended, first_new_key,
+    last_new_key``.
     """
     before, published = store.totals(), store.tables()
     star = Star(new_records.accidents, new_records.localities, new_records.victims, new_records.vehicles,

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from golden import ACCIDENTS, S1, write_tables
 from roadstar.operators.quality import NullKeyError
 from roadstar.plans import publish
-from roadstar.plans.star import Star
+from roadstar.plans.star import Star, accident_first_seen
 from roadstar.sources.tables import read_records
 
 
@@ -30,7 +30,7 @@ def test_rebuild_reload_append_and_a_failed_rebuild(spark, tmp_path):
     star_new = Star(read_records(spark, new, "accident_rows").where(F.col("file_path").startswith("s2/")),
                     read_records(spark, new, "locality_rows"),
                     read_records(spark, new, "victim_rows").limit(0), read_records(spark, new, "vehicle_rows").limit(0))
-    rep = {r[0]: tuple(r)[1:] for r in publish.append_facts(store, star_new).collect()}
+    rep = {r[0]: tuple(r)[1:] for r in publish.append_facts(store, star_new, accident_first_seen(read_records(spark, root, "accident_rows"))).collect()}
     assert rep["fato_acidente"] == (5, 1, 6, 6)
     keys = sorted(r[0] for r in store.read("fato_acidente").select("pk_fato_acidente").collect())
     assert keys == [1, 2, 3, 4, 5, 6]
