@@ -16,7 +16,7 @@ from roadstar.functions.nulls import PROFILE_NULL_TOKENS
 from roadstar.functions.paths import path_segments
 from roadstar.operators import profile as P
 from roadstar.operators.materialize import materialize
-from roadstar.operators.staging import output_folder
+from roadstar.operators.staging import output_folder, staged
 from roadstar.plans import sqlparts as q
 from roadstar.plans.landing import csv_files
 from roadstar.sources.csv import scan_cells
@@ -128,9 +128,9 @@ def profile_first_rows(spark: SparkSession, root: str, sample_rows: int = 1000)
 def profile_datasets(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
     """Per column of each domain: nulls, distinct values and likely type; the summary reports are saved as CSV."""
     ds = read_datasets(spark, root)
-    s = P.inferred_type(P.column_summary(spark, ds))
-    export_reports(spark, ds, output_dir or output_folder(spark, "profile-reports"))
-    return s.select("dataset_name", "column_name", "null_count", "non_null_count", "null_pct", "distinct_count",
+    reports, summary = profile_reports(spark, ds)
+    write_reports(reports, output_dir or output_folder(spark, "profile-reports"))
+    return summary.select("dataset_name", "column_name", "null_count", "non_null_count", "null_pct", "distinct_count",
                     "inferred_type")
 
 
@@ -138,9 +138,12 @@ def report_name(name: str) -> str:
     return name.lower().replace(" ", "_")
 
 
-def profile_reports(spark: SparkSession, datasets: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Every report: ``overview_summary`` and per dataset nulls, column types and descriptive stats."""
-    values = P.value_counts(datasets)
+def profile_reports(spark: SparkSession, datasets: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Every report (``overview_summary`` and per dataset nulls, column types and descriptive stats), and the summary behind them.
+
+    The values of all datasets are counted once and stored; everything else is read from there.
+    """
+    values = staged(P.value_counts(datasets), "value-counts")
     # The summaries hold one row per column: computed once, then sliced per report.
     summary, _ = materialize(P.inferred_type(P.column_summary(spark, datasets, values)))
     stats, _ = materialize(P.descriptive_stats(spark, datasets, values))
@@ -154,7 +157,7 @@ def profile_reports(spark: SparkSession, datasets: dict[str, DataFrame]) -> dict
             "column_name", F.lit("string").alias("stored_type"), "numeric_ratio", "datetime_ratio", "inferred_type")
         reports[report_name(f"{name}_descriptive_stats")] = stats.where(F.col("dataset_name") == name).orderBy(
             "position").select("column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
-    return reports
+    return reports, summary
 
 
 def write_report(df: DataFrame, path: str) -> None:
@@ -170,17 +173,17 @@ def export_reports(spark: SparkSession, datasets: dict[str, DataFrame], output_d
 
     Nothing is written, and no rows are returned, when ``output_dir`` is None.
     """
-    if not output_dir:
-        return spark.createDataFrame([], "report_name string, rows bigint")
-    counts = []
-    for name, df in profile_reports(spark, datasets).items():
-        path = f"{output_dir.rstrip('/')}/{name}"
-        report, n = materialize(df)
-        write_report(report, path)
-        counts.append((name, n))
+    counts = write_reports(profile_reports(spark, datasets)[0], output_dir) if output_dir else []
     return spark.createDataFrame(counts, "report_name string, rows bigint")
 
 
+def write_reports(reports: dict[str, DataFrame], output_dir: str) -> list[tuple[str, int]]:
+    """Write each report to a folder of its name; returns the names with the number of data lines."""
+    for name, report in reports.items():
+        write_report(report, f"{output_dir.rstrip('/')}/{name}")
+    return [(name, report.count()) for name, report in reports.items()]
+
+
 def profile_csv_export(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
     """Save the profiling reports of the four domains as CSV; one row per report with its data lines."""
     out = output_dir or output_folder(spark, "profile-reports")
