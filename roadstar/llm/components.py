@@ -34,7 +34,7 @@ def connected_components(links: DataFrame, first: str, second: str) -> DataFrame
                    .where(F.col(first).isNotNull() & F.col(second).isNotNull() & (F.col("high") > F.col("low"))).distinct(), "links")
     state = None
     while True:
-        seen = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low")), F.sum("low")).first()
+        seen = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low")), F.bit_xor(F.xxhash64("low", "high"))).first()
         if seen == state or not seen[0]:
             break
         state, links = seen, stored(_small_star(_large_star(links)), "links")

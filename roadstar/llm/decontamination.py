@@ -6,6 +6,10 @@ those of the benchmark. Where they agree, the values behind the placeholders mus
 occurrence, the same value of the question always stands for the same value of the document. A document
 holds an item if such windows cover enough of it.
 
+The first word of a sentence has a capital in any case, so that it is taken both for a name and for a plain
+word. Questions that are too short for a window, or mostly placeholders, would match too much as templates.
+They are sought word for word.
+
 Document windows are first looked up in a bit table of fixed size that all benchmark windows have
 marked; only those it lets through are joined, whatever the size of the benchmark.
 """
@@ -36,7 +40,9 @@ PLACEHOLDERS = np.array([0, 0, *(xxhash.xxh64_intdigest(k) for k in ("<name>", "
 NUMERAL = re.compile(r"[^\w]*\d[\d.,:/]*[^\w]*|[^\w]*\d+(st|nd|rd|th)?[^\w]*")
 EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 ROW = np.dtype([("hash", np.uint64), ("kind", np.uint8), ("ends", bool)])
-FOUND = "id long, window long, position int, slots array<string>, literal int"
+FOUND = "id long, window long, position int, slots array<string>, literal int, reading int"
+# How words are read: those that open a sentence as plain words or as names, or every word as it is written.
+PLAIN, NAMES, WRITTEN = range(3)
 
 
 def describe(words: list[str]) -> np.ndarray:
@@ -47,20 +53,23 @@ def describe(words: list[str]) -> np.ndarray:
         low = bare.lower()
         kind = (NUMBER if NUMERAL.fullmatch(word) else UNIT if low in UNITS or word.lower() in UNITS else NOTHING if not bare
                 else NAME if bare[0].isupper() and bare[1:].islower() else WORD)
-        rows.append((xxhash.xxh64_intdigest(low), kind, word[-1] in ".!?:" or word[-2:-1] in ".!?"))
+        rows.append((xxhash.xxh64_intdigest(low or word), kind, word[-1] in ".!?:" or word[-2:-1] in ".!?"))
     return np.array(rows, ROW)
 
 
-def _templates(known: WordTable, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """Words that aren't mere punctuation, their kinds and hashes within the template, and the text each belongs to."""
+def _templates(known: WordTable, texts: pa.Array) -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each reading: the words, their kinds and hashes within the template, the text each belongs to, and which words read differently than as plain ones."""
     words, lengths = split_words(texts)
     rows, owner = known(words), np.repeat(np.arange(len(texts)), lengths)
     opens = np.ones(len(owner), bool)
     opens[1:] = rows["ends"][:-1] | (owner[1:] != owner[:-1])
-    kind = np.where((rows["kind"] == NAME) & opens, WORD, rows["kind"])
-    real = np.flatnonzero(kind != NOTHING)
-    kind = kind[real]
-    return words.take(pa.array(real)), kind, np.where(kind > WORD, PLACEHOLDERS[kind], rows["hash"][real]), owner[real]
+    opens &= rows["kind"] == NAME
+    real = np.flatnonzero(rows["kind"] != NOTHING)  # mere punctuation is no part of a template
+    bare, opens, belongs = words.take(pa.array(real)), opens[real], owner[real]
+    for reading in (PLAIN, NAMES):
+        kind = np.where(opens, NAME if reading == NAMES else WORD, rows["kind"][real])
+        yield reading, bare, kind, np.where(kind > WORD, PLACEHOLDERS[kind], rows["hash"][real]), belongs, opens | (reading == PLAIN)
+    yield WRITTEN, words, np.full(len(owner), WORD), rows["hash"] ^ np.uint64(WRITTEN), owner, np.ones(len(owner), bool)
 
 
 def _windows(hashes: np.ndarray, length: int) -> np.ndarray:
@@ -73,30 +82,32 @@ def _windows(hashes: np.ndarray, length: int) -> np.ndarray:
     return out
 
 
-def _find(lengths: list[int] | None, marks: np.ndarray | None):
-    """Windows of each text: of all ``lengths`` where ``marks`` lets them through, or, without these, of the length that fits the text."""
+def _find(lengths: dict[int, list[int]] | None, marks: np.ndarray | None):
+    """Windows of each text: of all ``lengths`` of each reading where ``marks`` lets them through, or, without these, of the length that fits the text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = kept_table("templates", lambda: WordTable(describe))
         for batch in slices(batches):
             ids, texts = batch.column(0), batch.column(1)
-            words, kind, hashes, owner = _templates(known, texts)
-            begins, sizes = np.searchsorted(owner, np.arange(len(texts))), np.bincount(owner, minlength=len(texts))
-            for length in lengths or range(SHORTEST, WINDOW + 1):
-                made = _windows(hashes, length)
-                at = np.flatnonzero(owner[:len(made)] == owner[length - 1:])
-                if marks is None:
-                    at = at[np.minimum(sizes[owner[at]], WINDOW) == length]
-                else:
-                    slot = made[at] >> np.uint64(64 - TABLE_BITS)
-                    at = at[marks[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1 == 1]
-                inner = at[:, None] + np.arange(length)
-                slots = kind[inner] > WORD
-                flat = words.take(pa.array(inner[slots])).to_pylist()
-                ends = np.cumsum(slots.sum(axis=1)).tolist()
-                values = [[EDGES.sub("", v).lower() or v for v in flat[i:j]] for i, j in zip([0, *ends], ends)]
-                yield pa.record_batch([ids.take(pa.array(owner[at])), pa.array(made[at].view(np.int64)), pa.array((at - begins[owner[at]]).astype(np.int32)),
-                                       pa.array(values, pa.list_(pa.string())), pa.array((~slots).sum(axis=1).astype(np.int32))],
-                                      ["id", "window", "position", "slots", "literal"])
+            for reading, words, kind, hashes, owner, differs in _templates(known, texts):
+                begins, sizes = np.searchsorted(owner, np.arange(len(texts))), np.bincount(owner, minlength=len(texts))
+                different = np.concatenate(([0], np.cumsum(differs)))
+                for length in range(1 if reading == WRITTEN else SHORTEST, WINDOW + 1) if lengths is None else lengths.get(reading, []):
+                    made = _windows(hashes, length)
+                    good = (owner[:len(made)] == owner[length - 1:]) & (different[length:] > different[:len(made)])
+                    if marks is None:
+                        at = np.flatnonzero(good)
+                        at = at[np.minimum(sizes[owner[at]], WINDOW) == length]
+                    else:
+                        slot = made >> np.uint64(64 - TABLE_BITS)
+                        at = np.flatnonzero(good & (marks[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1 == 1))
+                    inner = at[:, None] + np.arange(length)
+                    slots = kind[inner] > WORD
+                    flat = words.take(pa.array(inner[slots])).to_pylist()
+                    ends = np.cumsum(slots.sum(axis=1)).tolist()
+                    values = [[EDGES.sub("", v).lower() or v for v in flat[i:j]] for i, j in zip([0, *ends], ends)]
+                    yield pa.record_batch([ids.take(pa.array(owner[at])), pa.array(made[at].view(np.int64)), pa.array((at - begins[owner[at]]).astype(np.int32)),
+                                           pa.array(values, pa.list_(pa.string())), pa.array((~slots).sum(axis=1).astype(np.int32)), pa.array(np.full(len(at), reading, np.int32))],
+                                          ["id", "window", "position", "slots", "literal", "reading"])
     return run
 
 
@@ -111,17 +122,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_
     """``doc_id``, ``item_id``, ``coverage`` and ``reworded`` for each benchmark item that a document holds.
 
     ``coverage`` is the share of the item's windows found; ``reworded`` says that some number, name or
-    unit differs. Items of fewer than four words, and windows that are mostly placeholders, are too
-    common to tell anything and aren't sought. Null texts and rows without id hold nothing; repeated
-    rows count once.
+    unit differs. Windows that are mostly placeholders are too common to tell anything; an item without
+    others, or of fewer than four words, is found where it stands word for word, whatever the case. Null
+    texts and rows without id hold nothing; repeated rows count once.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("id"), F.col("text").cast("string").alias("text")).dropna().distinct()
-    windows = stored(items.mapInArrow(_find(None, None), FOUND).where("2 * literal > size(slots) + literal"), "benchmark-windows")
+    windows = stored(items.mapInArrow(_find(None, None), FOUND).where("2 * literal > size(slots) + literal"), "template-windows")
+    templates = windows.where(F.col("reading") != WRITTEN)
+    windows = stored(templates.unionByName(windows.where(F.col("reading") == WRITTEN).join(templates.select("id").distinct(), "id", "left_anti")), "benchmark-windows")
     # Four tables of 2 MB at most come to the driver, and one goes to the executors, whatever the benchmark's size.
     parts = windows.select("window").coalesce(4).mapInArrow(_mark, "marks binary").collect()
     marks = np.bitwise_or.reduce([np.frombuffer(bytes(p.marks), np.uint8) for p in parts] or [np.zeros(1 << TABLE_BITS - 3, np.uint8)])
-    lengths = sorted(r[0] for r in windows.select(F.size("slots") + F.col("literal")).distinct().collect())
-    if not lengths:
+    found = {(r["reading"] == WRITTEN, r["length"]) for r in windows.select("reading", (F.size("slots") + F.col("literal")).alias("length")).distinct().collect()}
+    # Templates of both readings are sought in both: a word may open a sentence in one text and not in the other.
+    lengths = {reading: sorted(length for written, length in found if written == (reading == WRITTEN)) for reading in (PLAIN, NAMES, WRITTEN)}
+    if not found:
         return docs.sparkSession.createDataFrame([], "doc_id long, item_id long, coverage double, reworded boolean")
     rows = docs.select(F.col("doc_id").alias("id"), F.col("text").cast("string").alias("text")).dropna()
     found = rows.mapInArrow(_find(lengths, marks), FOUND).select(F.col("id").alias("doc_id"), "window", F.col("position").alias("at"), F.col("slots").alias("values"))
@@ -145,5 +160,5 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents that hold no benchmark item."""
+    """The documents that hold no benchmark item. Rows without id stay; all rows of an id go if one of them holds an item."""
     return without(docs, find_leaks(docs, table(spark, root, "benchmark")), "doc_id")

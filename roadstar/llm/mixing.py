@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadstar.llm.shared import stored, table
+from roadstar.llm.shared import numbered_rows, stored, table
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (1, 2, 3)
@@ -83,7 +83,9 @@ def mixed_corpus(spark: SparkSession, root: str) -> DataFrame:
 
 
 def take_mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents as often as the mix takes them."""
-    counts = mix_sources(docs).where("copies > 0").groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").cast("int").alias("_copies"))
-    found = docs.join(counts, docs["doc_id"].eqNullSafe(counts["_id"]))
-    return found.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*(docs[c] for c in docs.columns))
+    """The documents as often as the mix takes them; rows that share an id, or have none, are documents of their own."""
+    rows = numbered_rows(docs)
+    counts = mix_sources(rows.select(F.col("_row").alias("doc_id"), "text", "source")).where("copies > 0").select(
+        F.col("doc_id").alias("_id"), F.col("copies").cast("int").alias("_copies"))
+    found = rows.join(counts, F.col("_row") == F.col("_id"))
+    return found.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)

@@ -41,6 +41,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered_rows(df: DataFrame, name: str = "_row") -> DataFrame:
+    """``df`` with a number of its own for each row, stored so that the numbers stay."""
+    return stored(df.withColumn(name, F.monotonically_increasing_id()), "numbered-rows")
+
+
 def without(rows: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
     """``rows`` whose ``key`` isn't among those of ``dropped``; rows with a null key stay."""
     ids = stored(dropped.select(F.col(key).alias("_dropped")).distinct(), "dropped")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from roadstar.llm.components import connected_components
 from roadstar.llm.groups import cells
-from roadstar.llm.shared import slices, stored, table, without
+from roadstar.llm.shared import numbered_rows, slices, stored, table, without
 
 BITS = 64
 SHINGLE_WORDS = 4
@@ -122,5 +122,10 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents without near-duplicates of one with a smaller id."""
-    return without(docs, simhash_groups(docs).where("doc_id != component_id"), "doc_id")
+    """The first document of each group of near-duplicates, in stored order.
+
+    Rows are judged one by one, even if they share an id. Those without id all stay.
+    """
+    rows = numbered_rows(docs)
+    groups = simhash_groups(rows.where("doc_id is not null").select(F.col("_row").alias("doc_id"), "text"))
+    return without(rows, groups.where("doc_id != component_id").select(F.col("doc_id").alias("_row")), "_row").drop("_row")

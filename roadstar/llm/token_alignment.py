@@ -198,11 +198,12 @@ def _part(path: str, part: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def with_link_counts(aligned: DataFrame, counts: DataFrame, counts_at_once: int = COUNTS_AT_ONCE) -> DataFrame:
     """Add ``n_best`` (links whose count is the highest of their first id) and ``count_sum`` (over all links) to each row."""
-    spark, path = aligned.sparkSession, shared_folder(aligned.sparkSession, "best-links")
+    path = shared_folder(aligned.sparkSession, "best-links")
     counts = stored(counts, "counts")
     parts = counts.count() // counts_at_once + 1
-    counts.withColumn("part", F.pmod(F.xxhash64("link"), F.lit(parts))).repartition("part").write.partitionBy("part").parquet(path)
-    filled = sorted(r.part for r in spark.read.parquet(path).select("part").distinct().collect())
+    dealt = counts.withColumn("part", F.pmod(F.xxhash64("link"), F.lit(parts)))
+    dealt.repartition("part").write.partitionBy("part").parquet(path)
+    filled = sorted(r.part for r in dealt.select("part").distinct().collect())
     columns = [c for c in aligned.columns if c not in ("links", "times")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

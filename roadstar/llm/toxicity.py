@@ -59,7 +59,21 @@ def features(word: str) -> list[str]:
 
 
 def marginals(odds: np.ndarray, starts: np.ndarray, change: np.ndarray, steps: int | None = None) -> np.ndarray:
-    """P(toxic) of each word of several texts that follow each other in ``odds``; a text begins at each of ``starts``.
+    """P(toxic) of each word of several texts that follow each other in ``odds``; a text begins at each of ``starts``."""
+    ahead, behind = passes(odds, starts, change, steps)
+    toxic, clean = ahead * behind, (1 - ahead) * (1 - behind)
+    return toxic / (toxic + clean)
+
+
+def joint_marginals(odds: np.ndarray, ahead: np.ndarray, behind: np.ndarray, change: np.ndarray) -> np.ndarray:
+    """P(label of a word, label of the next) for neighbours in the last dimension of the three arrays; labels come first in the result."""
+    before, after = np.stack((1 - ahead[..., :-1], ahead[..., :-1])), np.stack((1 - behind[..., 1:], behind[..., 1:] * np.exp(np.clip(odds[..., 1:], -30, 30))))
+    joint = before[:, None] * after[None] * np.exp(change).reshape(2, 2, *(1,) * odds.ndim)
+    return joint / joint.sum(axis=(0, 1))
+
+
+def passes(odds: np.ndarray, starts: np.ndarray, change: np.ndarray, steps: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """P(toxic) of each word given the words up to it, and given those after it.
 
     All words are laid out in lanes of equal length that advance together. Since two labels make the
     state a single ratio, each lane is run from both pure states first, which gives its effect on any
@@ -68,7 +82,7 @@ def marginals(odds: np.ndarray, starts: np.ndarray, change: np.ndarray, steps: i
     """
     n = len(odds)
     if not n:
-        return np.zeros(0)
+        return np.zeros(0), np.zeros(0)
     steps = steps or max(1, int(np.sqrt(n)))
     lanes = -(-n // steps)
     grow = np.exp(np.clip(np.pad(odds.astype(np.float64), (0, lanes * steps - n)), -30, 30)).reshape(lanes, steps).T
@@ -115,9 +129,7 @@ def marginals(odds: np.ndarray, starts: np.ndarray, change: np.ndarray, steps: i
             state /= state.sum()
         run(order, enter, forward, keep)
         kept.append(keep.T.ravel()[:n])
-    ahead, behind = kept
-    toxic, clean = ahead * behind, (1 - ahead) * (1 - behind)
-    return toxic / (toxic + clean)
+    return tuple(kept)
 
 
 def _lane_effects(order, forward, lanes, grow, first, last, move) -> np.ndarray:
@@ -214,12 +226,15 @@ def fit(texts: list[str], toxic: list[int], toxic_share: float) -> ToxicityModel
 
     def gradient(x: np.ndarray) -> np.ndarray:
         change = np.array([[0.0, x[n + 1]], [x[n + 2], x[n + 3]]])
-        p = marginals((x[of_word].sum(axis=1) + x[n])[seen].ravel(), starts, change, SEGMENT).reshape(truth.shape)
-        error = truth - p
+        odds = (x[of_word].sum(axis=1) + x[n])[seen]
+        ahead, behind = (state.reshape(truth.shape) for state in passes(odds.ravel(), starts, change, SEGMENT))
+        toxic, clean = ahead * behind, (1 - ahead) * (1 - behind)
+        error = truth - toxic / (toxic + clean)
         of_distinct = np.bincount(seen.ravel(), error.ravel(), len(distinct))
         weights = np.bincount(of_word.ravel(), np.repeat(of_distinct, of_word.shape[1]), n) * used
-        was, now, p_was, p_now = truth[:, :-1], truth[:, 1:], p[:, :-1], p[:, 1:]
-        pairs = [(~was & now).sum() - ((1 - p_was) * p_now).sum(), (was & ~now).sum() - (p_was * (1 - p_now)).sum(), (was & now).sum() - (p_was * p_now).sum()]
+        was, now = truth[:, :-1], truth[:, 1:]
+        expected = joint_marginals(odds, ahead, behind, change).sum(axis=(2, 3))
+        pairs = [(~was & now).sum() - expected[0, 1], (was & ~now).sum() - expected[1, 0], (was & now).sum() - expected[1, 1]]
         return np.concatenate((weights, [error.sum()], pairs)) - 1.0 * x
 
     x = _ascend(gradient, np.append(np.zeros(n), [-3.0, 0.0, 0.0, 0.0]), 50, 0.2)

@@ -26,6 +26,7 @@ SAMPLE_VECTORS = 4000
 BITS, PART, TABLES = 64, 16, 4
 MAX_CODE_BITS = 18
 CELL_ROWS = 1024
+MEMBERS = ("block", "id", "mark", "bits", "copies")
 
 
 def fit_rotation(vectors: np.ndarray, bits: int = BITS, rounds: int = 40) -> tuple[np.ndarray, np.ndarray]:
@@ -74,7 +75,7 @@ def _codes(rotations: dict[int, tuple[np.ndarray, np.ndarray]]):
                 sizes[at] = size
                 for i, row in zip(at.tolist(), rows + 0.0):
                     copies[i] = xxhash.xxh3_128_digest(row.tobytes())
-            yield pa.record_batch([batch.column(0), pa.array(sizes), pa.array(codes.view(np.int64)), pa.array(copies, pa.binary())], ["vec_id", "size", "bits", "copy"])
+            yield pa.record_batch([batch.column(0), batch.column(2), pa.array(sizes), pa.array(codes.view(np.int64)), pa.array(copies, pa.binary())], ["vec_id", "mark", "size", "bits", "copy"])
     return run
 
 
@@ -113,7 +114,7 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             kept[start:end] = _pairs(int(slot[i]), low[i], high[i], block[start:end], bits[start:end]).any(axis=1)
         owner = np.repeat(np.arange(batch.num_rows), np.diff(offsets))[kept[offsets[0]:offsets[-1]]]
         rows, chosen = batch.select(["size", "slot", "masked", "low", "high"]).take(pa.array(owner)), members.filter(pa.array(kept))
-        yield pa.record_batch([*rows.columns, *(chosen.field(c) for c in ("block", "id", "bits", "copies"))], [*rows.schema.names, "block", "id", "bits", "copies"])
+        yield pa.record_batch([*rows.columns, *(chosen.field(c) for c in MEMBERS)], [*rows.schema.names, *MEMBERS])
 
 
 def _compare(min_cosine: float):
@@ -138,22 +139,24 @@ def vector_groups(vectors: DataFrame, min_cosine: float = MIN_COSINE, sample_vec
 
     Vectors link at a cosine of ``min_cosine`` or more. Those that are null or zero, or hold null or
     non-finite values, link with nothing, and vectors of different length don't link. Equal vectors are
-    compared once and counted as often as they occur.
+    compared once and counted as often as they occur. Different vectors with the same id count as one node:
+    their links add up.
     """
-    rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
+    rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).withColumn("mark", F.xxhash64("embedding"))
     sample = rows.where("size(embedding) > 0").orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_vectors).toArrow().column("embedding").combine_chunks()
     sample = sample.combine_chunks() if isinstance(sample, pa.ChunkedArray) else sample
     rotations = {size: fit_rotation(units) for size, (_, units) in unit_rows(sample).items() if len(units)}
-    coded = stored(rows.mapInArrow(_codes(rotations), "vec_id long, size int, bits long, copy binary"), "vector-codes")
-    distinct = stored(coded.where("copy is not null").groupBy("copy", "size", "bits").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")), "distinct-vectors")
+    coded = stored(rows.mapInArrow(_codes(rotations), "vec_id long, mark long, size int, bits long, copy binary"), "vector-codes")
+    distinct = stored(coded.where("copy is not null").groupBy("copy", "size", "bits").agg(F.min(F.struct("vec_id", "mark")).alias("least"), F.count(F.lit(1)).alias("copies")).select("copy", "size", "bits", F.col("least.vec_id").alias("id"), "least.mark", "copies"), "distinct-vectors")
     part = lambda slot: F.shiftrightunsigned("bits", slot // PART * PART).bitwiseAND(F.lit(0xFFFF & ~(1 << slot % PART))).cast("int")
     slots = F.explode(F.array(*(F.struct(F.lit(slot).alias("slot"), part(slot).alias("masked")) for slot in range(TABLES * PART))))
-    placed = distinct.select("id", "size", "bits", "copies", slots.alias("_at")).select("id", "size", "bits", "copies", "_at.*")
+    placed = distinct.select("id", "mark", "size", "bits", "copies", slots.alias("_at")).select("id", "mark", "size", "bits", "copies", "_at.*")
     cell = ["size", "slot", "masked", "low", "high"]
-    found = cells(placed, ["size", "slot", "masked"], ["id", "bits", "copies"], cell_rows).mapInArrow(
-        _candidates, "size int, slot int, masked int, low int, high int, block int, id long, bits long, copies long")
-    originals = rows.select(F.col("vec_id").alias("id"), "embedding")
-    groups = stored(found, "vector-candidates").join(originals, "id").groupBy(*cell).agg(F.collect_list(F.struct("block", "id", "bits", "copies", "embedding")).alias("rows"))
+    found = cells(placed, ["size", "slot", "masked"], ["id", "mark", "bits", "copies"], cell_rows).mapInArrow(
+        _candidates, "size int, slot int, masked int, low int, high int, block int, id long, mark long, bits long, copies long")
+    # Rows that are repeated give the same member again, which a set holds once.
+    originals = rows.select(F.col("vec_id").alias("id"), "mark", "embedding")
+    groups = stored(found, "vector-candidates").join(originals, ["id", "mark"]).groupBy(*cell).agg(F.collect_set(F.struct("block", "id", "bits", "copies", "embedding")).alias("rows"))
     compared = stored(groups.mapInArrow(_compare(min_cosine), "id long, links long, root long"), "vector-links")
     counts = compared.groupBy(F.col("id").alias("_id")).agg(F.sum("links").alias("links"))
     linked = connected_components(compared, "id", "root")

@@ -88,16 +88,18 @@ def write_archive(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, dat
 
     Of equal payloads of at least ``min_revisit_bytes`` bytes, the page with the largest id holds the
     payload, and the others refer to it. Null payloads are written as empty ones. A page without id is
-    always a response, as is every row of an id that holds the payload.
+    always a response, as is every row of an id that holds the payload. Rows that share an id but not the
+    payload are told apart by their payloads.
     """
     html = F.coalesce(F.col("html").cast("string"), F.lit(""))
     marks = pages.select("page_id", F.sha1(html).alias("same"), F.octet_length(html).alias("bytes")).where(f"page_id is not null and bytes >= {min_revisit_bytes}")
     marks = stored(marks, "payload-digests")
     holders = marks.groupBy("same").agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("least")).where("refers_to > least").drop("least")
-    revisits = stored(marks.join(holders, "same").where("page_id < refers_to").select(F.col("page_id").alias("_id"), "refers_to").distinct(), "revisits")
+    revisits = stored(marks.join(holders, "same").where("page_id < refers_to").select(F.col("page_id").alias("_id"), F.col("same").alias("_same"), "refers_to").distinct(), "revisits")
     if revisits.count() <= BROADCAST_IDS:
         revisits = F.broadcast(revisits)
-    rows = pages.select("page_id", F.col("url").cast("string").alias("url"), html.alias("html")).join(revisits, F.col("page_id") == F.col("_id"), "left").drop("_id")
+    rows = pages.select("page_id", F.col("url").cast("string").alias("url"), html.alias("html")).join(
+        revisits, (F.col("page_id") == F.col("_id")) & (F.sha1("html") == F.col("_same")), "left").drop("_id", "_same")
     return stored(rows.mapInArrow(_write(make_folder(folder), date), INDEX), "archive-index")
 
 

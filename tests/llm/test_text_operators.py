@@ -21,6 +21,17 @@ def docs(spark, rows):
     return spark.createDataFrame([(i, t, "clash", "clash", "clash") for i, t in rows], SCHEMA)
 
 
+def test_joint_marginals_equal_the_sum_over_all_labellings():
+    rng = np.random.default_rng(1)
+    odds, change, expected = rng.normal(size=6), rng.normal(size=(2, 2)), np.zeros((2, 2, 5))
+    for labels in itertools.product((0, 1), repeat=6):
+        weight = np.exp(sum(odds * labels) + sum(change[a, b] for a, b in itertools.pairwise(labels)))
+        for t, (a, b) in enumerate(itertools.pairwise(labels)):
+            expected[a, b, t] += weight
+    ahead, behind = toxicity.passes(odds, np.array([0]), change)
+    assert np.allclose(toxicity.joint_marginals(odds, ahead, behind, change), expected / expected.sum(axis=(0, 1)))
+
+
 @pytest.mark.parametrize("lengths", [[5], [1, 4, 2], [3, 3, 3, 1]])
 def test_marginals_equal_the_sum_over_all_labellings(lengths):
     rng = np.random.default_rng(0)
