@@ -54,7 +54,7 @@ def without(rows: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
     return rows.join(ids, rows[key] == F.col("_dropped"), "left_anti")
 
 
-def slices(batches: Iterator[pa.RecordBatch], max_bytes: int = 8_000_000) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], max_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that each holds about ``max_bytes``, however long its texts are."""
     for batch in batches:
         rows = max(1, int(batch.num_rows * max_bytes / max(batch.nbytes, 1)))

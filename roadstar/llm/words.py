@@ -30,7 +30,8 @@ class WordTable:
     def _forget(self) -> None:
         kept = np.sort(np.argsort(self.batches, kind="stable")[-(self.limit // 2):]) if self.limit > 1 else np.zeros(0, np.int64)
         words = list(self.index)
-        self.index = {words[place]: number for number, place in enumerate(kept.tolist())}
+        self.index.clear()
+        self.index.update((words[place], number) for number, place in enumerate(kept.tolist()))
         self.batches = self.batches[kept] // 2
         self.keep(kept)
 
@@ -73,5 +74,6 @@ def kept_table(key: Hashable, make: Callable[[], WordTable]) -> WordTable:
     """
     if key not in _kept:
         _kept.clear()
+        pa.default_memory_pool().release_unused()
         _kept[key] = make()
     return _kept[key]
