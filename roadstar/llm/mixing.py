@@ -5,9 +5,13 @@ stand in order of size within their source, expected copies are summed along tha
 is added, and a document is taken once for each whole number that its part of the sum crosses.
 Neighbours are of similar size, so that what one lacks the next makes up.
 
+Documents that are long for their source could throw it off its target. They come first, the longest
+before the others, and what each is expected to give is worked out anew from what the source still
+lacks. The other documents then share what is missing after them.
+
 The order needs no task that holds a source: documents are counted in groups of bounded size
 (source, class of size, block by a hash), the counts are summed along the groups, and documents are
-numbered within their group alone.
+numbered within their group alone. A source has few long documents, so they fit in one row.
 """
 
 from __future__ import annotations
@@ -24,6 +28,8 @@ MOST_COPIES = 3
 OFFSET = 0.6180419921875
 # There are as many blocks as it takes for each to hold about this many documents of all sources.
 BLOCK_DOCS = 8192
+# A document is long if it holds more than about this part of its source's words: 80 documents of a source at most.
+LONG_PART = 1 / 64
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_copies: int = MOST_COPIES) -> DataFrame:
@@ -51,6 +57,27 @@ def source_key(source: Column) -> Column:
     return F.coalesce(F.concat(F.lit("="), source), F.lit(""))
 
 
+def size_class(size: Column) -> Column:
+    """Classes of documents whose sizes differ by a fifth at most; 0 holds those without words."""
+    return F.floor(4 * F.log2(size + 1))
+
+
+def long_document_copies(sizes: Column, target: Column, source_size: Column, most_copies: int, offset: float) -> Column:
+    """Copies of each of a source's long documents, given their ``sizes`` from the longest down.
+
+    Each expects what the source lacks by then, over the words that are left to give it.
+    """
+    start = F.struct(F.lit(0.0).alias("taken"), F.lit(0.0).alias("passed"), F.lit(0.0).alias("expected"), F.array().cast("array<bigint>").alias("copies"))
+
+    def take(state: Column, size: Column) -> Column:
+        rate = F.greatest(F.lit(0.0), F.least(F.lit(float(most_copies)), (target - state["taken"]) / (source_size - state["passed"])))
+        copies = F.floor(state["expected"] + rate + offset) - F.floor(state["expected"] + offset)
+        return F.struct((state["taken"] + copies * size).alias("taken"), (state["passed"] + size).alias("passed"),
+                        (state["expected"] + rate).alias("expected"), F.concat(state["copies"], F.array(copies)).alias("copies"))
+
+    return F.aggregate(sizes, start, take, lambda state: state["copies"])
+
+
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_copies: int = MOST_COPIES, offset: float = OFFSET,
                 block_docs: int = BLOCK_DOCS) -> DataFrame:
     """``doc_id``, ``size`` (words), ``source_size``, ``target`` and ``copies`` of every row of ``docs``.
@@ -61,19 +88,31 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_copies
     sized = stored(docs.select("doc_id", source_key(F.col("source").cast("string")).alias("key"),
                                F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "sizes")
     blocks = sized.count() // block_docs + 1
-    placed = sized.select("*", F.floor(4 * F.log2(F.col("size") + 1)).alias("class"), F.pmod(F.xxhash64("doc_id", "size"), F.lit(blocks)).alias("block"))
+    placed = sized.select("*", size_class(F.col("size")).alias("class"), F.pmod(F.xxhash64("doc_id", "size"), F.lit(blocks)).alias("block"))
     group = ["key", "class", "block"]
     groups = stored(placed.groupBy(*group).agg(F.count(F.lit(1)).alias("docs"), F.sum("size").alias("words")), "size-groups")
     sizes = groups.groupBy("key").agg(F.sum("words").alias("source_size")).select(F.when(F.col("key") != "", F.expr("substring(key, 2)")).alias("source"), "source_size")
-    targets = source_targets(sizes, weights, most_copies).select(source_key(F.col("source")).alias("key"), "source_size", "target")
-    along = Window.partitionBy("key").orderBy("class", "block").rowsBetween(Window.unboundedPreceding, -1)
+    targets = stored(source_targets(sizes, weights, most_copies).select(source_key(F.col("source")).alias("key"), "source_size", "target"), "source-targets")
     # Sources meet their targets here, where a source has few rows, and not among the documents.
-    before = groups.select(*group, F.coalesce(F.sum("docs").over(along), F.lit(0)).alias("before")).join(targets, "key")
+    marked = groups.join(targets, "key").withColumn("long", (F.col("class") > 0) & (F.col("class") >= size_class(F.col("source_size") * LONG_PART)))
+
+    long_sizes = F.transform("docs", lambda doc: doc["size"])
+    long = (placed.join(marked.where("long").select(*group, "source_size", "target"), group).groupBy("key", "source_size", "target")
+            .agg(F.sort_array(F.collect_list(F.struct("size", "doc_id")), asc=False).alias("docs")))
+    long = stored(long.withColumn("copies", long_document_copies(long_sizes, F.col("target"), F.col("source_size"), most_copies, offset)), "long-documents")
+    given = long.select("key", F.explode(F.arrays_zip("docs", "copies")).alias("at"), "source_size", "target").select(
+        "key", "at.docs.doc_id", "at.docs.size", "source_size", "target", "at.copies")
+
+    passed = given.groupBy("key").agg(F.sum("size").alias("passed"), F.sum(F.col("size") * F.col("copies")).alias("taken"))
+    left = F.col("source_size") - F.coalesce("passed", F.lit(0))
+    lacks = F.greatest(F.lit(0.0), F.col("target") - F.coalesce("taken", F.lit(0)))
+    rates = targets.join(passed, "key", "left").select("key", F.when(left > 0, F.least(F.lit(float(most_copies)), lacks / left)).otherwise(0.0).alias("rate"))
+    along = Window.partitionBy("key").orderBy("class", "block").rowsBetween(Window.unboundedPreceding, -1)
+    before = marked.where("not long").select(*group, "source_size", "target", F.coalesce(F.sum("docs").over(along), F.lit(0)).alias("before")).join(rates, "key")
     rows = placed.withColumn("number", F.row_number().over(Window.partitionBy(*group).orderBy("size", "doc_id"))).join(before, group)
-    expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     number = F.col("before") + F.col("number")
-    copies = F.floor(number * expected + offset) - F.floor((number - 1) * expected + offset)
-    return rows.select("doc_id", "size", "source_size", "target", F.least(copies, F.lit(most_copies)).cast("long").alias("copies"))
+    copies = F.floor(number * F.col("rate") + offset) - F.floor((number - 1) * F.col("rate") + offset)
+    return rows.select("doc_id", "size", "source_size", "target", F.least(copies, F.lit(most_copies)).cast("long").alias("copies")).unionByName(given.drop("key"))
 
 
 def mixed_corpus(spark: SparkSession, root: str) -> DataFrame:
