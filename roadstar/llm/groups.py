@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadstar.llm.shared import BROADCAST_IDS, stored
+
 
 def cells(rows: DataFrame, key: list[str], members: list[str], cell_rows: int) -> DataFrame:
     """Gather the rows of each key in lists of about ``2 * cell_rows`` rows at most.
@@ -16,8 +18,11 @@ def cells(rows: DataFrame, key: list[str], members: list[str], cell_rows: int) -
     Returns the key, ``low`` and ``high`` (the two blocks of the cell; equal for pairs within a block) and
     ``rows``, an array of structs of ``block`` and the members. A row whose key is null has no partner.
     """
-    counted = (rows.dropna(subset=key).withColumn("_rows", F.count(F.lit(1)).over(Window.partitionBy(*key)))
-               .where("_rows > 1").withColumn("_blocks", F.ceil(F.col("_rows") / cell_rows).cast("int"))
+    # Counts add up before they are shuffled; most keys have one row and go no further.
+    repeated = stored(rows.dropna(subset=key).groupBy(*key).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1"), "repeated-keys")
+    if repeated.count() <= BROADCAST_IDS:
+        repeated = F.broadcast(repeated)
+    counted = (rows.join(repeated, key).withColumn("_blocks", F.ceil(F.col("_rows") / cell_rows).cast("int"))
                .withColumn("block", F.pmod(F.xxhash64(*members), F.col("_blocks")).cast("int")))
     meets = F.transform(F.sequence(F.lit(0), F.col("_blocks") - 1),
                         lambda other: F.struct(F.least("block", other).alias("low"), F.greatest("block", other).alias("high")))

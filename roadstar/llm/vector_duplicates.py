@@ -2,14 +2,17 @@
 
 A rotation learned on a bounded sample makes the signs of a vector's coordinates a balanced binary code
 in which similar vectors differ in few bits (Gong and Lazebnik, "Iterative Quantization", 2011). Codes
-are cut into four parts of 16 bits; two vectors meet if one part of them differs in one bit at most. Of
-those that meet, the ones with close codes are compared by their original vectors. A pair counts only in
-the first table where it meets, so that no pair needs to be written out.
+are cut into parts, with a table for each; two vectors meet if a part of them is equal. Parts get longer
+with the number of vectors, so that few unlike vectors meet, and there are as many as it takes to find
+the wanted share of links. Of those that meet, the ones with close codes are compared by their original
+vectors. A pair counts only in the first table where it meets, so that no pair needs to be written out.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +26,35 @@ from roadstar.llm.shared import stored, table
 
 MIN_COSINE = 0.95
 SAMPLE_VECTORS = 4000
-BITS, PART, TABLES = 64, 16, 4
-MAX_CODE_BITS = 18
+# Share of the pairs at the least cosine that meet; of closer pairs more do.
+RECALL = 0.99
 CELL_ROWS = 1024
 MEMBERS = ("block", "id", "mark", "bits", "copies")
 
 
-def fit_rotation(vectors: np.ndarray, bits: int = BITS, rounds: int = 40) -> tuple[np.ndarray, np.ndarray]:
+class Code(NamedTuple):
+    """The shape of a code, and how many of its bits may differ in vectors that are compared."""
+
+    tables: int
+    part_bits: int
+    max_bits: int
+
+
+def code_for(vectors: int, min_cosine: float, recall: float = RECALL) -> Code:
+    """The code for so many vectors.
+
+    A bit differs in two vectors with a chance of their angle over a half turn.
+    """
+    differs = math.acos(min_cosine) / math.pi
+    part_bits = min(30, max(12, vectors.bit_length()))
+    met = (1 - differs) ** part_bits
+    tables = 1 if met == 1 else math.ceil(math.log(1 - recall) / math.log(1 - met))
+    bits = tables * part_bits
+    # Five standard deviations beyond the mean: one link in millions differs in more bits.
+    return Code(tables, part_bits, math.ceil(bits * differs + 5 * math.sqrt(bits * differs * (1 - differs))))
+
+
+def fit_rotation(vectors: np.ndarray, bits: int, rounds: int = 40) -> tuple[np.ndarray, np.ndarray]:
     """Centre and projection whose signs are the code of a unit vector.
 
     Vectors shorter than ``bits`` get several rotations one after another.
@@ -62,69 +87,71 @@ def unit_rows(column: pa.Array) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     return out
 
 
-def _codes(rotations: dict[int, tuple[np.ndarray, np.ndarray]]):
+def _codes(rotations: dict[int, tuple[np.ndarray, np.ndarray]], code: Code):
+    bits = code.tables * code.part_bits
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes, copies = np.zeros(batch.num_rows, np.uint64), [None] * batch.num_rows
+            codes, copies = np.zeros((batch.num_rows, code.tables), np.int32), [None] * batch.num_rows
             sizes = np.zeros(batch.num_rows, np.int32)
             for size, (at, rows) in unit_rows(batch.column(1)).items():
                 if size not in rotations:  # a length that the sample lacks
-                    rotations[size] = fit_rotation(np.random.default_rng(size).normal(size=(256, size)), rounds=0)
+                    rotations[size] = fit_rotation(np.random.default_rng(size).normal(size=(256, size)), bits, rounds=0)
                 centre, turn = rotations[size]
-                codes[at] = np.packbits((rows - centre) @ turn >= 0, axis=1, bitorder="little").view("<u8").ravel()
+                codes[at] = ((rows - centre) @ turn >= 0).reshape(-1, code.tables, code.part_bits) @ (1 << np.arange(code.part_bits))
                 sizes[at] = size
                 for i, row in zip(at.tolist(), rows + 0.0):
                     copies[i] = xxhash.xxh3_128_digest(row.tobytes())
-            yield pa.record_batch([batch.column(0), batch.column(2), pa.array(sizes), pa.array(codes.view(np.int64)), pa.array(copies, pa.binary())], ["vec_id", "mark", "size", "bits", "copy"])
+            yield pa.record_batch([batch.column(0), batch.column(2), pa.array(sizes), pa.FixedSizeListArray.from_arrays(codes.ravel(), code.tables).cast(pa.list_(pa.int32())), pa.array(copies, pa.binary())], ["vec_id", "mark", "size", "bits", "copy"])
     return run
 
 
-def _meet(difference: np.ndarray, slot: int) -> np.ndarray:
-    """Whether ``slot`` (a table and the bit that it leaves out) is the first where codes of this difference meet."""
-    number, left_out = divmod(slot, PART)
-    part = lambda i: difference >> np.uint64(PART * i) & np.uint64(0xFFFF)
-    here = part(number) == np.uint64(1 << left_out)
-    if left_out == 0:
-        here |= part(number) == 0
-    for i in range(number):
-        here &= np.bitwise_count(part(i)) > 1
-    return here
+def _parts(members: pa.StructArray) -> np.ndarray:
+    """The codes of these members, a row for each and a column for each part."""
+    return members.field("bits").flatten().to_numpy().reshape(len(members), -1)
 
 
-def _pairs(slot: int, low: int, high: int, block: np.ndarray, bits: np.ndarray) -> np.ndarray:
+def _pairs(table: int, low: int, high: int, block: np.ndarray, parts: np.ndarray, max_bits: int) -> np.ndarray:
     """Which rows of a cell are to be compared, as a matrix: each pair in one cell of one table."""
-    difference = bits[:, None] ^ bits
-    close = _meet(difference, slot) & (np.bitwise_count(difference) <= MAX_CODE_BITS)
+    close, step = np.empty((len(parts), len(parts)), bool), max(1, 2_000_000 // parts.size)
+    for start in range(0, len(parts), step):
+        difference = parts[start:start + step, None] ^ parts
+        met_before = (difference[:, :, :table] == 0).any(axis=2)
+        close[start:start + step] = ~met_before & (np.bitwise_count(difference).sum(axis=2, dtype=np.uint16) <= max_bits)
+    np.fill_diagonal(close, False)
     if low != high:
         close &= block[:, None] != block
-    np.fill_diagonal(close, False)
     return close
 
 
-def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _candidates(max_bits: int):
     """Keep the members of each cell that have a partner there."""
-    for batch in batches:
-        offsets, members = batch.column("rows").offsets.to_numpy(), batch.column("rows").values
-        bits, block = members.field("bits").to_numpy().view(np.uint64), members.field("block").to_numpy()
-        slot, low, high = (batch.column(c).to_numpy() for c in ("slot", "low", "high"))
-        kept = np.zeros(len(bits), bool)
-        for i, (start, end) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
-            if end - start == 2 and (int(bits[start]) ^ int(bits[start + 1])).bit_count() > MAX_CODE_BITS:
-                continue
-            kept[start:end] = _pairs(int(slot[i]), low[i], high[i], block[start:end], bits[start:end]).any(axis=1)
-        owner = np.repeat(np.arange(batch.num_rows), np.diff(offsets))[kept[offsets[0]:offsets[-1]]]
-        rows, chosen = batch.select(["size", "slot", "masked", "low", "high"]).take(pa.array(owner)), members.filter(pa.array(kept))
-        yield pa.record_batch([*rows.columns, *(chosen.field(c) for c in MEMBERS)], [*rows.schema.names, *MEMBERS])
-
-
-def _compare(min_cosine: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.column("rows")
+            members = rows.flatten()
+            offsets = rows.offsets.to_numpy() - rows.offsets[0].as_py()
+            parts, block = _parts(members), members.field("block").to_numpy()
+            table, low, high = (batch.column(c).to_numpy() for c in ("table", "low", "high"))
+            to_next = np.bitwise_count(parts[:-1] ^ parts[1:]).sum(axis=1)
+            kept = np.zeros(len(parts), bool)
+            for i, (start, end) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
+                if end - start > 2 or to_next[start] <= max_bits:
+                    kept[start:end] = _pairs(table[i], low[i], high[i], block[start:end], parts[start:end], max_bits).any(axis=1)
+            owner = np.repeat(np.arange(batch.num_rows), np.diff(offsets))[kept]
+            cell, chosen = batch.select(["size", "table", "part", "low", "high"]).take(pa.array(owner)), members.filter(pa.array(kept))
+            yield pa.record_batch([*cell.columns, *(chosen.field(c) for c in MEMBERS)], [*cell.schema.names, *MEMBERS])
+    return run
+
+
+def _compare(min_cosine: float, max_bits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 rows = batch.column("rows")[i].values
                 ids, copies = rows.field("id").to_numpy(), rows.field("copies").to_numpy()
                 (_, vectors), = unit_rows(rows.field("embedding")).values()
-                linked = _pairs(*(batch.column(c)[i].as_py() for c in ("slot", "low", "high")), rows.field("block").to_numpy(), rows.field("bits").to_numpy().view(np.uint64))
+                linked = _pairs(*(batch.column(c)[i].as_py() for c in ("table", "low", "high")), rows.field("block").to_numpy(), _parts(rows), max_bits)
                 linked &= vectors @ vectors.T >= min_cosine
                 root, before = ids.copy(), None
                 while before is None or (root != before).any():
@@ -134,30 +161,31 @@ def _compare(min_cosine: float):
     return run
 
 
-def vector_groups(vectors: DataFrame, min_cosine: float = MIN_COSINE, sample_vectors: int = SAMPLE_VECTORS, cell_rows: int = CELL_ROWS) -> DataFrame:
+def vector_groups(vectors: DataFrame, min_cosine: float = MIN_COSINE, recall: float = RECALL, sample_vectors: int = SAMPLE_VECTORS,
+                  cell_rows: int = CELL_ROWS) -> DataFrame:
     """``vec_id``, ``n_links`` (vectors linked directly), ``component_id`` and ``kept`` of every row.
 
-    Vectors link at a cosine of ``min_cosine`` or more. Those that are null or zero, or hold null or
+    Vectors link at a cosine of ``min_cosine`` or more; ``recall`` is the share of links at just this cosine
+    that are found. The search takes more tables the higher the one is and the lower the other. Vectors that are null or zero, or hold null or
     non-finite values, link with nothing, and vectors of different length don't link. Equal vectors are
     compared once and counted as often as they occur. Different vectors with the same id count as one node:
     their links add up.
     """
     rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).withColumn("mark", F.xxhash64("embedding"))
+    code = code_for(rows.count(), min_cosine, recall)
     sample = rows.where("size(embedding) > 0").orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_vectors).toArrow().column("embedding").combine_chunks()
     sample = sample.combine_chunks() if isinstance(sample, pa.ChunkedArray) else sample
-    rotations = {size: fit_rotation(units) for size, (_, units) in unit_rows(sample).items() if len(units)}
-    coded = stored(rows.mapInArrow(_codes(rotations), "vec_id long, mark long, size int, bits long, copy binary"), "vector-codes")
+    rotations = {size: fit_rotation(units, code.tables * code.part_bits) for size, (_, units) in unit_rows(sample).items() if len(units)}
+    coded = stored(rows.mapInArrow(_codes(rotations, code), "vec_id long, mark long, size int, bits array<int>, copy binary"), "vector-codes")
     distinct = stored(coded.where("copy is not null").groupBy("copy", "size", "bits").agg(F.min(F.struct("vec_id", "mark")).alias("least"), F.count(F.lit(1)).alias("copies")).select("copy", "size", "bits", F.col("least.vec_id").alias("id"), "least.mark", "copies"), "distinct-vectors")
-    part = lambda slot: F.shiftrightunsigned("bits", slot // PART * PART).bitwiseAND(F.lit(0xFFFF & ~(1 << slot % PART))).cast("int")
-    slots = F.explode(F.array(*(F.struct(F.lit(slot).alias("slot"), part(slot).alias("masked")) for slot in range(TABLES * PART))))
-    placed = distinct.select("id", "mark", "size", "bits", "copies", slots.alias("_at")).select("id", "mark", "size", "bits", "copies", "_at.*")
-    cell = ["size", "slot", "masked", "low", "high"]
-    found = cells(placed, ["size", "slot", "masked"], ["id", "mark", "bits", "copies"], cell_rows).mapInArrow(
-        _candidates, "size int, slot int, masked int, low int, high int, block int, id long, mark long, bits long, copies long")
+    placed = distinct.select("id", "mark", "size", "bits", "copies", F.posexplode("bits").alias("table", "part"))
+    cell = ["size", "table", "part", "low", "high"]
+    found = cells(placed, ["size", "table", "part"], ["id", "mark", "bits", "copies"], cell_rows).mapInArrow(
+        _candidates(code.max_bits), "size int, table int, part int, low int, high int, block int, id long, mark long, bits array<int>, copies long")
     # Rows that are repeated give the same member again, which a set holds once.
     originals = rows.select(F.col("vec_id").alias("id"), "mark", "embedding")
     groups = stored(found, "vector-candidates").join(originals, ["id", "mark"]).groupBy(*cell).agg(F.collect_set(F.struct("block", "id", "bits", "copies", "embedding")).alias("rows"))
-    compared = stored(groups.mapInArrow(_compare(min_cosine), "id long, links long, root long"), "vector-links")
+    compared = stored(groups.mapInArrow(_compare(min_cosine, code.max_bits), "id long, links long, root long"), "vector-links")
     counts = compared.groupBy(F.col("id").alias("_id")).agg(F.sum("links").alias("links"))
     linked = connected_components(compared, "id", "root")
     groups = (distinct.join(counts, F.col("id") == F.col("_id"), "left").join(linked, F.col("id") == F.col("node"), "left")
