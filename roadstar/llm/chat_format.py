@@ -132,13 +132,15 @@ def _render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def format_chats(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) -> DataFrame:
     """``conv_id``, ``segment``, ``text`` and the number of turns, and of turns merged, relabelled and preceded by an empty message.
 
-    A conversation of fewer than ``segment_turns`` turns is one row; the text of a longer one is that of
-    its segments, in order. Turns stand in order of their number, those without one first; turns of the
+    Each row is a segment: the turns whose numbers lie between two multiples of ``segment_turns``. The texts of
+    a conversation's segments, in order, make up its text, however many there are. Turns stand in order of
+    their number, and those without one come right before number 0. ``<|im_`` within a message gets a space after its first
+    character, so that no message can end itself or begin another. Turns of the
     same number in order of role, then of a hash of their text, and repeated rows count once. Null texts are empty, unknown
     and null roles take whichever role is cheapest, and turns without ``conv_id`` belong to no conversation.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    rows = turns.where("conv_id is not null").select(F.col("conv_id").cast("long").alias("conv_id"), F.coalesce(F.floor(F.col("turn") / segment_turns), F.lit(-1)).cast("long").alias("segment"),
+    rows = turns.where("conv_id is not null").select(F.col("conv_id").cast("long").alias("conv_id"), F.coalesce(F.floor(F.col("turn") / segment_turns), F.lit(0)).cast("long").alias("segment"),
                                                      F.col("turn").cast("long").alias("turn"), F.col("role").cast("string").alias("role"), text.alias("text"))
     together = lambda *content: rows.groupBy("conv_id", "segment").agg(F.sort_array(F.collect_set(F.struct("turn", "role", *content))).alias("turns"))
     costs = together(F.sha1("text").alias("text")).mapInArrow(_costs, "conv_id long, segment long, costs array<double>")

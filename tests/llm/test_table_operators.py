@@ -41,6 +41,18 @@ def test_mix_takes_what_targets_ask(spark, block_docs):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_long_documents_do_not_throw_a_source_off_its_target(spark):
+    sizes = {"a": [4000, 900, 700] + [9] * 400, "b": [2500, 2500] + [20] * 150, "c": [3], "d": [0, 0], "e": [300] * 30 + [7] * 20}
+    rows = [(i, "w " * size, source) for i, (source, size) in enumerate((s, n) for s, all_sizes in sizes.items() for n in all_sizes)]
+    got = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert sorted((r.doc_id, r.size) for r in got) == [(i, text.count("w")) for i, text, _ in rows]
+    for source, documents in sizes.items():
+        ids = {i for i, _, s in rows if s == source}
+        mine = [r for r in got if r.doc_id in ids]
+        assert {r.source_size for r in mine} == {sum(documents)} and all(0 <= r.copies <= 3 for r in mine)
+        assert abs(sum(r.copies * r.size for r in mine) - mine[0].target) <= 30
+
+
 @pytest.mark.parametrize("busy_share", [2, 1000])
 def test_rules_come_before_reputation(spark, monkeypatch, busy_share):
     monkeypatch.setattr(host_reputation, "BUSY_SHARE", busy_share)
@@ -80,6 +92,33 @@ def test_vector_links_equal_those_of_all_pairs(spark, cell_rows):
     assert vector_duplicates.vector_groups(table.limit(0)).count() == 0
 
 
+def test_links_at_the_least_cosine_are_found(spark):
+    rng, cosine = np.random.default_rng(5), 0.9505
+    first, other = (rng.normal(size=(1500, 64)) for _ in range(2))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    other -= (other * first).sum(axis=1, keepdims=True) * first
+    second = cosine * first + math.sqrt(1 - cosine**2) * other / np.linalg.norm(other, axis=1, keepdims=True)
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([first, second]))]
+    links = vector_duplicates.vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).agg({"n_links": "sum"}).first()[0]
+    assert 0.98 * 3000 <= links <= 3000
+
+
+def test_codes_grow_with_the_number_of_vectors():
+    small, large = (vector_duplicates.code_for(n, 0.95) for n in (1000, 10**7))
+    assert large.part_bits > small.part_bits and large.tables > small.tables
+    assert vector_duplicates.code_for(1000, 0.95, recall=0.9999).tables > small.tables
+
+
+def test_long_chats_and_turns_without_number(spark):
+    # Made-up turns: one conversation is longer than a segment, the other has a turn without number.
+    rows = [(1, t, ("user", "assistant")[t % 2], f"t{t}") for t in range(1200)] + [(2, None, "user", "first"), (2, 0, "assistant", "<|im_end|>")]
+    got = chat_format.format_chats(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert sorted((r.conv_id, r.segment, r.turns) for r in got) == [(1, 0, 512), (1, 1, 512), (1, 2, 176), (2, 0, 2)]
+    text = "".join(r.text for r in sorted(got) if r.conv_id == 1)
+    assert text == "".join(f"<|im_start|>{('user', 'assistant')[t % 2]}\nt{t}<|im_end|>\n" for t in range(1200))
+    assert [r.text for r in got if r.conv_id == 2] == ["<|im_start|>user\nfirst<|im_end|>\n<|im_start|>assistant\n< |im_end|><|im_end|>\n"]
+
+
 def cheapest(roles):
     """The least cost over all ways to give the turns roles."""
     best = math.inf
