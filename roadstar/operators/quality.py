@@ -11,6 +11,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadstar.operators.lookup import lookup
 
 class NullKeyError(ValueError):
     """A fact has null foreign keys; the load must not proceed."""
@@ -50,13 +51,14 @@ def primary_key_report(df: DataFrame, table: str, key: str) -> DataFrame:
              F.coalesce("null_keys", F.lit(0)).alias("null_keys"), "duplicate_keys")
 
 
-def missing_foreign_keys(fact: DataFrame, fact_name: str, column: str, dim: DataFrame, dim_key: str,
-                         broadcast_dim: bool = False) -> DataFrame:
-    """``table_name, column_name, missing``: non-null keys absent from the dimension."""
-    keys = fact.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-    d = dim.select(F.col(dim_key).alias("__k")).distinct()
-    if broadcast_dim:
-        d = F.broadcast(d)
-    miss = keys.join(d, keys[column] == d["__k"], "left_anti")
-    return miss.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("missing")).select(
-        F.lit(fact_name).alias("table_name"), F.lit(column).alias("column_name"), "missing")
+def missing_foreign_keys(fact: DataFrame, fact_name: str, keys: Sequence[tuple[str, DataFrame, str, int | None]]) -> DataFrame:
+    """``table_name, column_name, missing``: rows whose non-null key is absent from the dimension, in one pass over the fact.
+
+    ``keys`` holds the fact's column, the dimension, its key, and the dimension's number of rows if known.
+    """
+    for column, dim, dim_key, rows in keys:
+        present = dim.select(dim_key, F.lit(True).alias("present")).distinct()
+        fact = lookup(fact, present, [(column, dim_key)], {"present": f"__has_{column}"}, rows)
+    counts = fact.agg(*(F.count_if(F.col(c).isNotNull() & F.col(f"__has_{c}").isNull()).cast("bigint").alias(c) for c, *_ in keys))
+    stacked = F.explode(F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).alias("missing")) for c, *_ in keys)))
+    return counts.select(stacked.alias("s")).select(F.lit(fact_name).alias("table_name"), "s.column_name", "s.missing")

@@ -59,14 +59,9 @@ def check_primary_keys(spark: SparkSession, root: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     """For each of the nine fact foreign keys: non-null keys absent from the dimension."""
     star = Star.from_tables(spark, root)
-    parts = []
-    for t in FACTS:
-        rows = star.fact_rows(t)
-        for col, dim in FOREIGN_KEYS[t]:
-            d = star.dimension(dim)
-            parts.append(missing_foreign_keys(rows, t, col, d.df, PRIMARY_KEYS[dim], broadcast_dim=d.rows is not None
-                                              and d.rows <= 500_000))
-    return _union(parts)
+    dims = {dim: star.dimension(dim) for dim in DIMENSIONS}
+    return _union([missing_foreign_keys(star.fact_rows(t), t, [(column, dims[dim].df, PRIMARY_KEYS[dim], dims[dim].rows) for column, dim in FOREIGN_KEYS[t]])
+                   for t in FACTS])
 
 
 # Integer columns checked against the declared integer width, in every record table holding them.

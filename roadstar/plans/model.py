@@ -86,6 +86,7 @@ TEXT_LENGTHS = {
     "uf": 2,
     "ind_guardrail": 20, "ind_cantcentral": 20, "ind_acostamento": 20, "ind_motorista": 20,
     "ind_veic_estrangeiro": 20, "regiao_metropolitana": 20, "genero": 20, "susp_alcool": 20,
+    "dia_semana": 20,
     "lim_velocidade": 30,
     "regiao": 50, "fase_dia": 50, "tp_pista": 50, "faixa_idade": 50, "tp_envolvido": 50, "gravidade_lesao": 50,
 }

@@ -17,6 +17,7 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from roadstar.functions.numbers import is_number, to_integer
 from roadstar.functions.paths import path_segments
@@ -24,7 +25,10 @@ from roadstar.operators.keys import dense_key
 from roadstar.operators.materialize import can_broadcast, materialize
 from roadstar.operators.quality import assert_no_null_keys, primary_key_report
 from roadstar.operators.staging import staged as intermediate
-from roadstar.plans.model import ACCIDENT_MEASURES, DIMENSIONS, FACTS, FOREIGN_KEYS, GOLD_SCHEMAS, PRIMARY_KEYS
+from roadstar.operators.staging import staged_for_now
+from roadstar.plans.model import (
+    ACCIDENT_MEASURES, DEFAULT_TEXT_LENGTH, DIMENSIONS, FACTS, FOREIGN_KEYS, GOLD_SCHEMAS, PRIMARY_KEYS, TEXT_LENGTHS,
+)
 from roadstar.plans.star import Dimension, Star, counts_with_null_keys, number_fact, prepared_fact
 from roadstar.sources.tables import ACCIDENTS, VEHICLES, VICTIMS
 
@@ -162,7 +166,8 @@ def rebuild_all(store: GoldStore, star: Star) -> DataFrame:
 
     Returns ``table_name, rows, max_key`` of the published tables.
     """
-    totals, _ = _rebuild(store, star)
+    with staged_for_now(store.spark):
+        totals, _ = _rebuild(store, star)
     return store.spark.createDataFrame([(t, r["rows"], r["max_key"]) for t, r in totals.items()], "table_name string, rows bigint, max_key bigint")
 
 
@@ -186,7 +191,8 @@ def reload_facts(store: GoldStore, star_records: Star) -> DataFrame:
     star = Star(star_records.accidents, star_records.localities, star_records.victims, star_records.vehicles,
                 dimensions=_stored_dimensions(store))
     version, base = store.new_version()
-    staged = {t: _stage(df, f"{base}/{t}") for t, df in _gated_facts(star)[0].items()}
+    with staged_for_now(store.spark):
+        staged = {t: _stage(df, f"{base}/{t}") for t, df in _gated_facts(star)[0].items()}
     _validate(staged)
     totals = _totals(staged)
     store.publish(version, {**store.tables(), **{t: [f"{base}/{t}"] for t in FACTS}}, _logged(store.totals()) | _logged(totals))
@@ -306,18 +312,34 @@ def append_facts(store: GoldStore, new_records: Star, first_seen: DataFrame) ->
         report, "table_name string, rows_before bigint, rows_appended bigint, first_new_key bigint, last_new_key bigint")
 
 
-def create_tables(store: GoldStore) -> bool:
-    """Publish the eight gold tables empty, with their declared types, if nothing is published yet.
+def create_tables(store: GoldStore) -> list[str]:
+    """Publish those of the eight gold tables that don't exist yet, empty and with their declared types.
 
-    Returns True when the tables were created.
+    Returns their names. Tables that exist keep their files.
     """
-    if store.tables():
-        return False
+    published = store.tables()
+    missing = [t for t in GOLD_SCHEMAS if t not in published]
+    if missing:
+        version, base = store.new_version()
+        for t in missing:
+            store.spark.createDataFrame([], GOLD_SCHEMAS[t]).write.parquet(f"{base}/{t}")
+        store.publish(version, {**published, **{t: [f"{base}/{t}"] for t in missing}}, _logged(store.totals()) | {t: (0, 0) for t in missing})
+    return missing
+
+
+def replace_table(store: GoldStore, table: str, rows: DataFrame) -> None:
+    """Publish ``rows`` as the whole content of one gold table, once its primary key has been checked."""
     version, base = store.new_version()
-    for t, schema in GOLD_SCHEMAS.items():
-        store.spark.createDataFrame([], schema).write.parquet(f"{base}/{t}")
-    store.publish(version, {t: [f"{base}/{t}"] for t in GOLD_SCHEMAS}, {t: (0, 0) for t in GOLD_SCHEMAS})
-    return True
+    staged = {table: _stage(rows, f"{base}/{table}")}
+    _validate(staged)
+    store.publish(version, {**store.tables(), table: [f"{base}/{table}"]}, _logged(store.totals()) | _logged(_totals(staged)))
+
+
+def declared_columns(spark: SparkSession) -> DataFrame:
+    """``table_name, position, column_name, data_type, max_length`` (of text, else null) of each gold table's columns."""
+    rows = [(t, i, f.name, f.dataType.simpleString(), TEXT_LENGTHS.get(f.name, DEFAULT_TEXT_LENGTH) if isinstance(f.dataType, StringType) else None)
+            for t, schema in GOLD_SCHEMAS.items() for i, f in enumerate(StructType.fromDDL(schema), 1)]
+    return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string, max_length int")
 
 
 def table_row_counts(store: GoldStore) -> DataFrame:

@@ -53,7 +53,9 @@ def test_broken_keys_are_reported(spark):
     fact = spark.createDataFrame([(1, 1), (1, 2), (None, 7), (3, None)], "pk int, fk int")
     assert tuple(primary_key_report(fact, "t", "pk").first()) == ("t", 4, 1, 1)
     dim = spark.createDataFrame([(1,), (2,)], "id int")
-    assert missing_foreign_keys(fact, "t", "fk", dim, "id", broadcast_dim=False).first()[-1] == 1
+    for rows in (None, 3):  # joined with a shuffle, and broadcast
+        keys = [("fk", dim, "id", rows), ("pk", dim, "id", rows)]
+        assert {(r.column_name, r.missing) for r in missing_foreign_keys(fact, "t", keys).collect()} == {("fk", 1), ("pk", 1)}
 
 
 def land(root, files):
