@@ -5,15 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.roadstar.outputDir"
-# Folders that ``staged`` has written within the current ``staged_for_now`` block.
-_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
 
 
 def output_folder(spark: SparkSession, name: str) -> str:
@@ -40,24 +35,5 @@ def staged(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> Data
     Values that depend on how a scan was split, such as row ids, stay as they were written.
     """
     path = output_folder(df.sparkSession, name)
-    if (written := _written.get()) is not None:
-        written.append(path)
     df.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-@contextmanager
-def staged_for_now(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables that ``staged`` writes within this block when it ends, also after an error.
-
-    For jobs that have written their results by then: no DataFrame that outlives the block may read these tables.
-    """
-    outer = _written.set([])
-    try:
-        yield
-    finally:
-        written = _written.get()
-        _written.reset(outer)
-        for folder in written:
-            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -1,10 +1,7 @@
-import os
-
 import pytest
 from pyspark.sql import functions as F
 
 from golden import ACCIDENTS, S1, write_tables
-from roadstar.operators import staging
 from roadstar.operators.quality import NullKeyError
 from roadstar.plans import publish
 from roadstar.plans.star import Star, accident_first_seen, dim_time
@@ -77,14 +74,3 @@ def test_created_tables_leave_filled_ones_alone(spark, tmp_path):
     declared = {(r.table_name, r.column_name): tuple(r)[1:2] + tuple(r)[3:] for r in publish.declared_columns(spark).collect()}
     assert declared["dim_tempo", "dia_semana"] == (6, "string", 20)
     assert declared["dim_localidade", "uf"] == (6, "string", 2) and declared["fato_vitima", "flag_obito"] == (6, "boolean", None)
-
-
-def test_tables_staged_for_a_job_are_removed_after_it(spark, tmp_path):
-    rows, kept = spark.range(5), staging.staged(spark.range(3), "kept")
-    with pytest.raises(RuntimeError), staging.staged_for_now(spark):
-        inner = staging.staged(rows, "inner")
-        folders = {os.path.dirname(f).removeprefix("file://") for f in inner.inputFiles()}
-        assert inner.count() == 5 and all(map(os.path.isdir, folders))
-        raise RuntimeError("the job failed")
-    assert folders and not any(map(os.path.exists, folders))
-    assert kept.count() == 3
