@@ -44,7 +44,8 @@ def linked_records(records: DataFrame, key: str, identifying: tuple[str, ...] =
         for i, three in enumerate(combinations(identifying, len(identifying) - 1)))))
     placed = records.select(F.struct(F.col(key).alias("id"), *columns).alias("row"), F.explode(blocks).alias("block"))
     first, second = placed.select("block", F.col("row").alias("a")), placed.select("block", F.col("row").alias("b"))
-    pairs = first.join(second, "block").where(F.col("a.id") < F.col("b.id"))
+    # Each record stands in several blocks, which Spark's estimate of the size leaves out: it would broadcast them all.
+    pairs = first.join(second.hint("merge"), "block").where(F.col("a.id") < F.col("b.id"))
 
     def weight(c: str) -> Column:
         same = F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))

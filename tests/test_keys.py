@@ -76,3 +76,24 @@ def test_ranged_dense_key_equals_the_single_window(spark):
     ranged = {tuple(r) for r in dense_key_ranged(df, ["p", "q", "r"], "pk", partitions=7).collect()}
     assert one == ranged
     assert sorted(r[0] for r in ranged) == list(range(1, len(rows) + 1))
+
+
+def test_large_lookup_tables_are_never_broadcast(spark, scratch_dir):
+    """A stored attribute table is tiny as a file, so Spark would broadcast it unless told otherwise."""
+    from roadstar.operators.lookup import join_null_safe, lookup
+
+    spark.range(50).selectExpr("cast(id % 7 as string) AS k", "id AS pk").write.parquet(f"{scratch_dir}/dim")
+    dim, facts = spark.read.parquet(f"{scratch_dir}/dim"), spark.createDataFrame([("1",), (None,)], "k string")
+    for joined in (lookup(facts, dim, [("k", "k")], ["pk"], table_rows=1_000_000), lookup(facts, dim, [("k", "k")], ["pk"], salts=1),
+                   join_null_safe(facts, dim.select(dim["k"].alias("other")).distinct(), ("k", "other"))):
+        joined.collect()
+        assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_linked_records_are_compared_without_a_broadcast(spark):
+    from roadstar.plans.linkage import IDENTIFYING, linked_records
+
+    rows = [(str(i), *(f"{c}{i % 40}" for c in IDENTIFYING), str(i % 3)) for i in range(80)]
+    pairs = linked_records(spark.createDataFrame(rows, ["id", *IDENTIFYING, "lane"]), "id")
+    pairs.collect()
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
