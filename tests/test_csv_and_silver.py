@@ -141,3 +141,25 @@ def test_profile_straight_from_landed_files(spark, landing):
     assert rows[("Vitimas_DadosAbertos", "genero")] == (2, 0, 2, "string_or_categorical")
     first = {(r[0], r[1]): r[2] for r in profile_landed(spark, root, catalog, sample_rows=2).collect()}
     assert first[("Acidentes_DadosAbertos", "num_acidente")] == 2
+
+
+def test_files_are_read_in_blocks_unless_a_record_spans_lines(spark, scratch_dir):
+    from roadstar.sources.csv import discover, files_of_plain_lines, scan_cells, scan_landed
+
+    # Made-up files: only the first two hold a record in each line.
+    texts = {"plain": 'a;b\n' + "".join(f'{i};"x;""{i}"""\n' for i in range(3000)), "returns": "a;b\r\n1;2\r\n3;4\r\n",
+             "spans": 'a;b\n1;"x\ny"\n2;z\n', "even": 'a;b\nq"r;"x\ny"";z"\n2;z\n', "blank": "a;b\n \n1;2\n", "mixed": "a;b\n1;2\r\n3;4\n"}
+    for name, text in texts.items():
+        with open(f"{scratch_dir}/{name}.csv", "w", newline="") as f:
+            f.write(text)
+    assert files_of_plain_lines(spark, scratch_dir, [f"{n}.csv" for n in texts]) == {"plain.csv", "returns.csv"}
+    catalog, before = discover(spark, scratch_dir), spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+        only = catalog.where("file_path = 'plain.csv'")
+        assert scan_cells(spark, scratch_dir, only).where("value IS NOT NULL").selectExpr("spark_partition_id() AS task").distinct().count() > 2
+        assert sorted(map(tuple, scan_landed(spark, scratch_dir, only).collect())) == [("plain.csv", i + 1, str(i), f'x;"{i}"') for i in range(3000)]
+        found, whole = (sorted(map(str, scan_landed(spark, scratch_dir, catalog, splittable=s).collect())) for s in (None, False))
+        assert found == whole
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
