@@ -97,3 +97,25 @@ def test_linked_records_are_compared_without_a_broadcast(spark):
     pairs = linked_records(spark.createDataFrame(rows, ["id", *IDENTIFYING, "lane"]), "id")
     pairs.collect()
     assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
+def test_records_that_share_only_common_values_are_not_linked(spark):
+    """Made-up records: in a large city, many agree on the day and the place, and none tells the kilometre."""
+    from roadstar.plans.linkage import IDENTIFYING, linked_records
+
+    city = [(f"c{i}", f"day{i % 20}", f"{i // 20}:00", "city", None, "dry") for i in range(400)]
+    villages = [(f"v{i}", f"day{i}", f"{i}:30", f"village{i}", str(i), "dry") for i in range(100)]
+    twice = [("x7", "day7", "7:30", "village7", "8", "dry")]
+    pairs = linked_records(spark.createDataFrame(city + villages + twice, ["id", *IDENTIFYING, "weather"]), "id")
+    assert [tuple(r) for r in pairs.collect()] == [("v7", "x7")]
+
+
+def test_joins_on_ids_use_more_tasks_for_more_rows(spark, monkeypatch):
+    from roadstar.operators import lookup
+
+    monkeypatch.setattr(lookup, "TASK_ROWS", 10)
+    rows = spark.range(200).selectExpr("if(id % 4 = 0, null, cast(id as string)) AS k", "id AS v")
+    ids = spark.createDataFrame([(None,), ("",), ("1",), ("2",)], "other string")
+    missing = lookup.join_null_safe(rows, ids, ("k", "other"), "left_anti")
+    assert sorted(r["v"] for r in missing.collect()) == [v for v in range(200) if v % 4 and v not in (1, 2)]
+    assert missing.rdd.getNumPartitions() == 20
