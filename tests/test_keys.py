@@ -119,3 +119,13 @@ def test_joins_on_ids_use_more_tasks_for_more_rows(spark, monkeypatch):
     missing = lookup.join_null_safe(rows, ids, ("k", "other"), "left_anti")
     assert sorted(r["v"] for r in missing.collect()) == [v for v in range(200) if v % 4 and v not in (1, 2)]
     assert missing.rdd.getNumPartitions() == 20
+
+
+def test_lookup_tables_of_many_texts_are_merged(spark):
+    from roadstar.operators.lookup import lookup
+
+    columns = [f"c{i}" for i in range(7)]
+    facts, dim = spark.createDataFrame([("a",) * 7], columns), spark.createDataFrame([(*"aaaaaaa", 1)], [*columns, "pk"])
+    wide = lookup(facts, dim, [(c, c) for c in columns], ["pk"], table_rows=400_000)
+    assert [r["pk"] for r in wide.collect()] == [1]
+    assert "Broadcast" not in wide._jdf.queryExecution().executedPlan().toString()
