@@ -26,8 +26,9 @@ def month_of_records(records: DataFrame) -> DataFrame:
 
 
 def _overwrite(path: str):
+    """Write each batch as one file. The counts are moved to one task once they are made, so that counting keeps all its tasks."""
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(path)
+        batch.repartition(1).write.mode("overwrite").parquet(path)
     return run
 
 
